@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, release
 
 MAX_ROUNDS = 100
 
@@ -46,10 +46,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, part: list[str]) ->
         e2 = cut_lineage(_small_star(_large_star(e, part), part))
         # Converged when every edge points at a root (a node with no smaller neighbour).
         roots_ok = e2.join(e2.select(*part, F.col("a").alias("b")).distinct(), [*part, "b"], "left_semi")
+        release(e2.sparkSession, e)
+        e = e2
         if roots_ok.limit(1).count() == 0:
-            e = e2
             break
-        e = e2
     else:
         raise RuntimeError("connected components did not converge")
     lab = e.groupBy(*part, "a").agg(F.min("b").alias("comp"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, release
 
 KEY = ["grid_id", "cell"]
 MAX_ROUNDS = 64
@@ -75,7 +75,8 @@ def upstream_totals(graph: DataFrame, sums: dict[str, str], longest: str | None
                 F.greatest(F.col("plen"), F.coalesce(F.col("_add_plen"), F.lit(0.0))).alias("plen"),
                 (F.col("dist") + F.coalesce(F.col("_dist2"), F.lit(0.0))).alias("dist"),
             ]
-        s = cut_lineage(nxt.select(*out))
+        old, s = s, cut_lineage(nxt.select(*out))
+        release(s.sparkSession, old)
     else:
         raise CycleLimitError("pointer jumping did not settle within the round limit")
     done = F.col("ptr").isNull()
@@ -117,7 +118,8 @@ def first_marked(graph: DataFrame, marked: str) -> DataFrame:
             F.when(F.col("_moved"), F.col("_hit2")).otherwise(F.col("hit")).alias("hit"),
             F.when(F.col("_moved"), F.col("_ptr2")).otherwise(F.col("ptr")).alias("ptr"),
         )
-        s = cut_lineage(nxt)
+        old, s = s, cut_lineage(nxt)
+        release(s.sparkSession, old)
     else:
         raise CycleLimitError("pointer jumping did not settle within the round limit")
     return s.select(*KEY, "hit")

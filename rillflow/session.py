@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,37 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder (reliable, eager)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    One job computes and writes the rows (a reliable RDD checkpoint would
+    compute them twice); the re-read plan starts at the written files, so
+    iterative plans stay small and survive executor loss.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/rillflow-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    _WRITTEN.add(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+_WRITTEN: set[str] = set()
+
+
+def release(spark: SparkSession, df: DataFrame | None) -> None:
+    """Delete the table behind ``df`` if this process wrote it with ``cut_lineage``."""
+    if df is None:
+        return
+    try:
+        files = df.inputFiles()
+    except Exception:
+        return
+    roots = {f.rsplit("/", 1)[0] for f in files}
+    for root in roots:
+        key = root.replace("file://", "").replace("file:", "")
+        match = next((w for w in _WRITTEN if key.endswith(w.replace("file://", "").replace("file:", ""))), None)
+        if match is None:
+            continue
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(match)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        _WRITTEN.discard(match)
