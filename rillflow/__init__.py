@@ -15,3 +15,12 @@ Layout:
 
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# Pandas kernels (tile flooding, ring assembly, bank fitting) run in Python
+# workers.  Shipping this package's functions by value lets executors run
+# them without an installed copy of the package.
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
