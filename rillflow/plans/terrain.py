@@ -141,3 +141,57 @@ def stream_order_summary(spark: SparkSession, folder: str, threshold: float = 10
     ws = Workspace(spark, folder)
     links, _ = _links(ws, threshold)
     return network.order_summary(links)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating independently of
+# the DataFrame code what the current-cell jobs return.  Tests compare the jobs
+# with it.  The current row of a cell is the latest delivery; equal times go to
+# the smallest valid height, then the largest width and raw direction.
+CURRENT_CELLS_SQL = """
+WITH g AS (SELECT grid_id, width AS gw, height AS gh, transform, nodata FROM grids),
+d AS (
+  SELECT DISTINCT t.grid_id, t.tile_x, t.tile_y, t.x, t.y, t.dem, t.dir_raw, t.width, t.ingested_at
+  FROM terrain_cells t JOIN g ON t.grid_id = g.grid_id
+  WHERE t.x >= 0 AND t.x < g.gw AND t.y >= 0 AND t.y < g.gh),
+r AS (
+  SELECT *,
+    ROW_NUMBER() OVER (PARTITION BY grid_id, x, y ORDER BY ingested_at DESC,
+      (dem IS NOT NULL AND NOT isnan(dem)) DESC,
+      CASE WHEN dem IS NOT NULL AND NOT isnan(dem) THEN dem END ASC,
+      (dem IS NULL) ASC, width DESC NULLS LAST, dir_raw DESC) AS rn,
+    COUNT(*) OVER (PARTITION BY grid_id, x, y) AS versions
+  FROM d)
+SELECT r.grid_id, r.x, r.y,
+  CASE WHEN r.dem IS NULL OR isnan(r.dem) OR r.dem = g.nodata THEN NULL ELSE r.dem END AS dem,
+  CASE WHEN r.width IS NULL OR isnan(r.width) OR r.width = g.nodata THEN NULL ELSE r.width END AS width,
+  r.dir_raw,
+  CASE r.dir_raw WHEN 1 THEN 1 WHEN 128 THEN 2 WHEN 64 THEN 3 WHEN 32 THEN 4
+                 WHEN 16 THEN 5 WHEN 8 THEN 6 WHEN 4 THEN 7 WHEN 2 THEN 8 END AS dir,
+  CASE r.dir_raw WHEN 0 THEN 'mouth' WHEN 255 THEN 'sink' WHEN 247 THEN 'nodata' END AS terminal_kind,
+  r.ingested_at, CAST(r.versions AS INTEGER) AS versions, g.transform
+FROM r JOIN g ON r.grid_id = g.grid_id
+WHERE r.rn = 1
+"""
+
+CURRENT_CELL_TABLE_SQL = f"""
+SELECT grid_id, x, y, dem, width, dir, terminal_kind, ingested_at, versions
+FROM ({CURRENT_CELLS_SQL}) c
+"""
+
+RECODED_DIRECTIONS_SQL = f"""
+SELECT grid_id, x, y, dir_raw, dir, terminal_kind FROM ({CURRENT_CELLS_SQL}) c
+"""
+
+CELL_COORDINATES_SQL = f"""
+SELECT grid_id, x, y,
+  transform[1] + x * transform[2] + y * transform[3] AS lon,
+  transform[4] + x * transform[5] + y * transform[6] AS lat,
+  transform[1] + (x + 0.5) * transform[2] + (y + 0.5) * transform[3] AS clon,
+  transform[4] + (x + 0.5) * transform[5] + (y + 0.5) * transform[6] AS clat
+FROM ({CURRENT_CELLS_SQL}) c
+"""
+
+CHANNEL_DEPTHS_SQL = f"""
+SELECT grid_id, x, y, width, 0.12 * pow(width, 0.78) AS depth
+FROM ({CURRENT_CELLS_SQL}) c WHERE width IS NOT NULL AND width > 0
+"""
