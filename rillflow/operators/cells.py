@@ -23,12 +23,17 @@ def layer_value(cells: DataFrame, layer: str):
     return F.col(layer).cast("double")
 
 
+# Largest exploded list-rule lookup that is shipped to every task.
+MAX_BROADCAST_VALUES = 100000
+
+
 def reclassify_values(cells: DataFrame, rules: DataFrame, rule_set: str, layer: str = "dir") -> DataFrame:
     """First list rule (by priority) containing the value gives the new value.
 
     The rule lists are exploded to (value -> new_value of the lowest
-    priority) and equi-joined to the cells; the rule table is fixed and
-    small, so the join broadcasts it.
+    priority) and equi-joined to the cells.  Rule tables are configuration:
+    the lookup is broadcast only after counting it below
+    ``MAX_BROADCAST_VALUES``; a larger one takes a shuffle join.
     """
     r = rules.where((F.col("rule_set") == rule_set) & F.col("match_values").isNotNull()).dropDuplicates(
         ["rule_set", "priority"]
@@ -37,7 +42,8 @@ def reclassify_values(cells: DataFrame, rules: DataFrame, rule_set: str, layer:
         F.min_by("new_value", "priority").alias("mapped")
     )
     c = cells.select("grid_id", "x", "y", layer_value(cells, layer).alias("value"))
-    j = c.join(F.broadcast(lookup), c["value"] == lookup["match"], "left")
+    small = lookup.limit(MAX_BROADCAST_VALUES + 1).count() <= MAX_BROADCAST_VALUES
+    j = c.join(F.broadcast(lookup) if small else lookup, c["value"] == lookup["match"], "left")
     return j.select("grid_id", "x", "y", "value",
                     F.when(F.col("value").isNull(), None).otherwise(F.coalesce("mapped", "value")).alias("new_value"))
 
