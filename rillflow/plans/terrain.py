@@ -195,3 +195,33 @@ CHANNEL_DEPTHS_SQL = f"""
 SELECT grid_id, x, y, width, 0.12 * pow(width, 0.78) AS depth
 FROM ({CURRENT_CELLS_SQL}) c WHERE width IS NOT NULL AND width > 0
 """
+
+TERRAIN_QUALITY_SQL = f"""
+WITH per_row AS (
+  SELECT grid_id, tile_x, tile_y, x, y, dem, dir_raw, width, ingested_at, COUNT(*) AS n
+  FROM terrain_cells GROUP BY grid_id, tile_x, tile_y, x, y, dem, dir_raw, width, ingested_at),
+per_cell AS (SELECT grid_id, x, y, SUM(n) AS n_rows, COUNT(*) AS n_distinct FROM per_row GROUP BY grid_id, x, y),
+g AS (SELECT grid_id, width AS gw, height AS gh FROM grids),
+c AS (
+  SELECT p.*, COALESCE(p.x >= 0 AND p.x < g.gw AND p.y >= 0 AND p.y < g.gh, FALSE) AS inside
+  FROM per_cell p LEFT JOIN g ON p.grid_id = g.grid_id),
+by_grid AS (
+  SELECT grid_id, SUM(n_rows) AS n_rows, SUM(n_distinct) AS n_distinct, COUNT(*) AS cells,
+    COUNT(*) FILTER (WHERE n_distinct > 1) AS corrected,
+    COUNT(*) FILTER (WHERE NOT inside) AS out_of_grid,
+    COUNT(*) FILTER (WHERE inside) AS in_grid_cells
+  FROM c GROUP BY grid_id),
+cur AS (SELECT grid_id, COUNT(*) FILTER (WHERE dem IS NULL) AS nodata FROM ({CURRENT_CELLS_SQL}) k GROUP BY grid_id),
+ids AS (SELECT grid_id FROM grids UNION SELECT grid_id FROM terrain_cells)
+SELECT ids.grid_id,
+  CAST(COALESCE(b.n_rows, 0) AS BIGINT) AS "rows",
+  CAST(COALESCE(b.n_rows - b.n_distinct, 0) AS BIGINT) AS repeats,
+  CAST(COALESCE(b.cells, 0) AS BIGINT) AS cells,
+  CAST(COALESCE(b.corrected, 0) AS BIGINT) AS corrected,
+  CAST(COALESCE(cur.nodata, 0) AS BIGINT) AS nodata,
+  CAST(COALESCE(b.out_of_grid, 0) AS BIGINT) AS out_of_grid,
+  CAST(g.gw * g.gh - COALESCE(b.in_grid_cells, 0) AS BIGINT) AS missing
+FROM ids LEFT JOIN by_grid b ON ids.grid_id = b.grid_id
+  LEFT JOIN cur ON ids.grid_id = cur.grid_id
+  LEFT JOIN g ON ids.grid_id = g.grid_id
+"""

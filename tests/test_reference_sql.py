@@ -17,6 +17,7 @@ CASES = [
     (terrain.recode_flow_direction, terrain.RECODED_DIRECTIONS_SQL),
     (terrain.georeference_cells, terrain.CELL_COORDINATES_SQL),
     (terrain.channel_depth, terrain.CHANNEL_DEPTHS_SQL),
+    (terrain.terrain_quality_report, terrain.TERRAIN_QUALITY_SQL),
 ]
 
 
