@@ -44,11 +44,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, part: list[str]) ->
     e = cut_lineage(e.select(*part, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     for _ in range(MAX_ROUNDS):
         e2 = cut_lineage(_small_star(_large_star(e, part), part))
-        # Converged when every edge points at a root (a node with no smaller neighbour).
-        roots_ok = e2.join(e2.select(*part, F.col("a").alias("b")).distinct(), [*part, "b"], "left_semi")
+        # Converged when every node has one parent and that parent has none (is a root).
+        parents = e2.groupBy(*part, "a").agg(F.count("*").alias("parents"))
+        below = e2.join(parents.select(*part, F.col("a").alias("b")), [*part, "b"], "left_semi").select("a")
+        unsettled = parents.where("parents > 1").select("a").unionByName(below)
         release(e2.sparkSession, e)
         e = e2
-        if roots_ok.limit(1).count() == 0:
+        if unsettled.isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
