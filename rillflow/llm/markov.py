@@ -47,13 +47,26 @@ def tokenise(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.insert(words, at[1:], END), np.insert(tail * 2654435761 % (1 << 32) * SHAPES >> 32, at[1:], 0), at + np.arange(len(at))
 
 
+def to_planes(number: np.ndarray) -> bytes:
+    """Word numbers by byte planes: with frequent words numbered first, the upper planes are nearly all zero and compress."""
+    return number.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(planes: pa.BinaryScalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _packer(out: pa.Schema):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, rows = utf8(batch.column("text"))
             for lo, hi in row_slices(rows, CHUNK_BYTES):
                 tokens, shape, at = tokenise(data[rows[lo]:rows[hi]], rows[lo:hi + 1] - rows[lo])
-                words, first, number = np.unique(tokens, return_index=True, return_inverse=True)
+                words, first, number, times = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
+                order = np.argsort(-times, kind="stable")
+                place = np.empty(len(order), np.int64)
+                place[order] = np.arange(len(order))
+                words, first, number = words[order], first[order], place[number]
                 learn = batch.column("learn").slice(lo, hi - lo)
                 used = np.repeat(learn.to_numpy(zero_copy_only=False), np.diff(at))
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -61,7 +74,7 @@ def _packer(out: pa.Schema):
                     pa.array([int.from_bytes(os.urandom(7), "little")]), one(batch.column("id").slice(lo, hi - lo)), one(learn),
                     one(pa.array(np.diff(at), pa.int32())), one(pa.array(words.view(np.int64))), one(pa.array(shape[first], pa.int32())),
                     one(pa.array(np.bincount(number[used], minlength=len(words)))),
-                    pa.array([number.astype(np.int32).tobytes()], pa.binary())], schema=out)
+                    pa.array([to_planes(number)], pa.binary())], schema=out)
     return pack
 
 
@@ -146,7 +159,7 @@ def _counter(shared, out: pa.Schema):
             for i in range(batch.num_rows):
                 flat = lambda name: batch.column(name).slice(i, 1).flatten().to_numpy(zero_copy_only=False)
                 kinds = _classes(flat("words"), flat("shapes"), top, place)
-                seen = kinds[np.frombuffer(batch.column("tokens")[i].as_buffer(), np.int32)]
+                seen = kinds[from_planes(batch.column("tokens")[i])]
                 learn, at = flat("learn"), np.concatenate([[0], np.cumsum(flat("sizes"))])
                 begin, length, row = windows(at, WINDOW)
                 use = learn[row].astype(bool)
@@ -214,7 +227,7 @@ def _scorer(shared, out: pa.Schema, total: int, distinct: int):
                 kinds = _classes(words, flat("shapes").to_numpy(zero_copy_only=False), top, place)
                 # Within a shared class, unseen words together weigh as much as one more count.
                 within = np.where(kinds < TOP, 0.0, np.log10((count + 1) / room[np.maximum(kinds - TOP, 0)]))
-                token = np.frombuffer(batch.column("tokens")[i].as_buffer(), np.int32)
+                token = from_planes(batch.column("tokens")[i])
                 sizes = flat("sizes").to_numpy(zero_copy_only=False)
                 at = np.concatenate([[0], np.cumsum(sizes)])
                 rows = lambda per_word: np.add.reduceat(per_word[token], at[:-1])
@@ -254,7 +267,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     for shape, n, v in by_shape:
         tokens[shape], kinds[shape] = n, v
     total, distinct = int(tokens.sum()), int(kinds.sum())
-    frequent = lexicon.where("count > 0").orderBy(F.desc("count"), "words").limit(TOP).collect()
+    # Counts by eighths of a doubling tell from which count on there are enough words; only those are sorted.
+    step = F.floor(F.log2("count") * 8)
+    least, enough = 0, 0
+    for level, n in sorted(lexicon.where("count > 0").groupBy(step).count().collect(), reverse=True):
+        least, enough = level, enough + n
+        if enough >= TOP:
+            break
+    frequent = lexicon.where(F.col("count") > 0).where(step >= least).orderBy(F.desc("count"), "words").limit(TOP).collect()
     top = np.array([r.words for r in frequent] or [int(END)], np.int64)
     mass = np.zeros(TOP + SHAPES)
     for i, r in enumerate(frequent):
@@ -267,7 +287,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     prior = (mass + 0.1) / (mass + 0.1).sum()
 
     # Texts whose hashed ids are lowest give the start; their number is bounded, whatever the corpus.
-    ends = max(1, int(mass[place[np.searchsorted(top, np.int64(END))]]) if int(END) in top else 1)
+    ends = max([r["count"] for r in frequent if r.words == int(END)] or [1])
     rank = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1 << 32))
     near = texts.where(F.col("learn") & (rank < int(min(1.0, 2 * START_TEXTS / ends) * (1 << 32))))
     sample = near.select(rank.alias("rank"), F.substring("text", 1, START_CHARS).alias("text")).orderBy("rank", "text").limit(START_TEXTS).collect()
