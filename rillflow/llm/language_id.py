@@ -83,15 +83,16 @@ def fit(samples: dict[str, str]) -> dict:
     tables, roots, size = [], [], 0
     for text in texts.values():
         steps = suffix_automaton(text)
-        table = np.full((len(steps), width), -1, np.int32)
+        # The last state stands for a symbol that the sample lacks: a phrase of its own.
+        table = np.full((len(steps) + 1, width), -1, np.int32)
         for state, step in enumerate(steps):
             for c, target in step.items():
                 table[state, symbol[c]] = target
-        again = np.where(table[0] < 0, 0, table[0])
-        table = np.where(table < 0, ~(again + size), table + size)
+        table[0] = np.where(table[0] < 0, len(steps), table[0])
+        table = np.where(table < 0, ~(table[0] + size), table + size)
         tables.append(table)
         roots.append(size)
-        size += len(steps)
+        size += len(table)
     return {"langs": list(texts), "symbol": symbol, "width": width, "roots": np.array(roots, np.int32),
             "table": np.concatenate(tables).ravel(), "bits": np.log2([len(t) + 2 for t in texts.values()])}
 

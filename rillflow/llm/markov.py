@@ -35,6 +35,8 @@ START_TEXTS = 512
 START_CHARS = 1500
 WINDOW = 256
 CHUNK_BYTES = 6 << 20
+# A word's place in its chunk and its count travel as one number.
+COUNT_BITS = 40
 # The end of a text is a word of its own; hashes of real words are spread over all 64 bits.
 END = np.uint64(1)
 
@@ -221,9 +223,9 @@ def _scorer(shared, out: pa.Schema, total: int, distinct: int):
             for i in range(batch.num_rows):
                 flat = lambda name: batch.column(name).slice(i, 1).flatten()
                 words = flat("words").to_numpy(zero_copy_only=False)
-                found = flat("found")
+                found = flat("found").to_numpy(zero_copy_only=False)
                 count = np.zeros(len(words), np.int64)
-                count[found.field("pos").to_numpy(zero_copy_only=False)] = found.field("count").to_numpy(zero_copy_only=False)
+                count[found >> COUNT_BITS] = found & ((1 << COUNT_BITS) - 1)
                 kinds = _classes(words, flat("shapes").to_numpy(zero_copy_only=False), top, place)
                 # Within a shared class, unseen words together weigh as much as one more count.
                 within = np.where(kinds < TOP, 0.0, np.log10((count + 1) / room[np.maximum(kinds - TOP, 0)]))
@@ -306,9 +308,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     asked = chunks.select("chunk", F.posexplode("words").alias("pos", "words"))
     found = asked.join(lexicon.where("count > 0").select("words", "count"), "words").groupBy("chunk").agg(
-        F.collect_list(F.struct("pos", "count")).alias("found"))
+        F.collect_list(F.shiftleft(F.col("pos").cast("long"), COUNT_BITS).bitwiseOR(F.col("count"))).alias("found"))
     ready = chunks.drop("counts").join(found, "chunk", "left").withColumn(
-        "found", F.coalesce("found", F.array().cast("array<struct<pos:int,count:bigint>>")))
+        "found", F.coalesce("found", F.array().cast("array<bigint>")))
     out = T.StructType([T.StructField("id", kind), T.StructField("learn", T.BooleanType()), *(
         T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known", "train_tokens")),
         T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
