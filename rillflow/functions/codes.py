@@ -39,8 +39,8 @@ def recode_direction(raw: Column) -> Column:
 
 
 def terminal_kind(raw: Column, code: Column) -> Column:
-    """'mouth', 'sink' or 'nodata' for terminal raw codes; NULL when a direction is set."""
-    return F.when(code.isNull(), F.try_element_at(_lit_map(TERMINAL_KIND), raw))
+    """'mouth', 'sink' or, for any other code and NULL, 'nodata'; NULL when a direction is set."""
+    return F.when(code.isNull(), F.coalesce(F.try_element_at(_lit_map(TERMINAL_KIND), raw), F.lit("nodata")))
 
 
 def code_dx(code: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,6 @@ from ..functions.grid import centre_lat, centre_lon, corner_lat, corner_lon, in_
 # Hydraulic geometry depth = r * width ** p.
 DEPTH_R = 0.12
 DEPTH_P = 0.78
-# Rule tables are configuration; a CASE chain beyond this size should be a join.
-MAX_RANGE_RULES = 10000
 
 
 def layer_value(cells: DataFrame, layer: str):
@@ -23,17 +22,12 @@ def layer_value(cells: DataFrame, layer: str):
     return F.col(layer).cast("double")
 
 
-# Largest exploded list-rule lookup that is shipped to every task.
-MAX_BROADCAST_VALUES = 100000
-
-
 def reclassify_values(cells: DataFrame, rules: DataFrame, rule_set: str, layer: str = "dir") -> DataFrame:
     """First list rule (by priority) containing the value gives the new value.
 
     The rule lists are exploded to (value -> new_value of the lowest
-    priority) and equi-joined to the cells.  Rule tables are configuration:
-    the lookup is broadcast only after counting it below
-    ``MAX_BROADCAST_VALUES``; a larger one takes a shuffle join.
+    priority) and equi-joined to the cells; Spark picks the join by the
+    lookup's size.
     """
     r = rules.where((F.col("rule_set") == rule_set) & F.col("match_values").isNotNull()).dropDuplicates(
         ["rule_set", "priority"]
@@ -42,8 +36,7 @@ def reclassify_values(cells: DataFrame, rules: DataFrame, rule_set: str, layer:
         F.min_by("new_value", "priority").alias("mapped")
     )
     c = cells.select("grid_id", "x", "y", layer_value(cells, layer).alias("value"))
-    small = lookup.limit(MAX_BROADCAST_VALUES + 1).count() <= MAX_BROADCAST_VALUES
-    j = c.join(F.broadcast(lookup) if small else lookup, c["value"] == lookup["match"], "left")
+    j = c.join(lookup, c["value"] == lookup["match"], "left")
     return j.select("grid_id", "x", "y", "value",
                     F.when(F.col("value").isNull(), None).otherwise(F.coalesce("mapped", "value")).alias("new_value"))
 
@@ -53,14 +46,12 @@ def reclassify_ranges(cells: DataFrame, rules: DataFrame, rule_set: str, layer:
     r = rules.where(
         (F.col("rule_set") == rule_set) & F.col("minimum").isNotNull() & F.col("maximum").isNotNull()
     ).dropDuplicates(["rule_set", "priority"]).orderBy("priority").select("minimum", "maximum", "new_value")
-    rows = r.limit(MAX_RANGE_RULES + 1).collect()
-    if len(rows) > MAX_RANGE_RULES:
-        raise ValueError("range rule sets are configuration tables; too many rules for one CASE chain")
     v = layer_value(cells, layer)
-    expr = v
-    for row in reversed(rows):
-        expr = F.when((v >= F.lit(row["minimum"])) & (v <= F.lit(row["maximum"])), F.lit(row["new_value"])).otherwise(
-            expr)
+    # One constant list of rules, whatever their number; a cell takes the first that holds its value.
+    listed = F.from_json(F.lit(json.dumps([row.asDict() for row in r.collect()])),
+                         "array<struct<minimum:double,maximum:double,new_value:double>>")
+    hit = F.get(F.filter(listed, lambda rule: (v >= rule["minimum"]) & (v <= rule["maximum"])), F.lit(0))
+    expr = F.when(hit.isNull(), v).otherwise(hit["new_value"])
     new = F.when(v.isNull(), None).otherwise(expr)
     return cells.select("grid_id", "x", "y", v.alias("value"), F.when(new != 0, new).alias("new_value"))
 

@@ -9,6 +9,8 @@ any number of lakes run in one job.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from .cells import flow_steps, neighbour_pairs
 from .components import connected_components
 from .spatial import rasterize
 
-MAX_ROUNDS = 100000
 
 
 def lake_cells(lakes: DataFrame, grids: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def revise_lakes(water: DataFrame, streams: DataFrame) -> DataFrame:
     base = water.select("grid_id", "x", "y").distinct()
     cand = cut_lineage(cand.join(base, ["grid_id", "x", "y"], "left_anti"))
     w = cut_lineage(base.withColumn("added", F.lit(False)))
-    for _ in range(MAX_ROUNDS):
+    while True:
         ws = w.select("grid_id", "x", "y")
         todo = cand.join(ws, ["grid_id", "x", "y"], "left_anti")
         down_w = todo.join(ws.select("grid_id", F.col("x").alias("tx"), F.col("y").alias("ty")), ["grid_id", "tx", "ty"],
@@ -215,7 +216,7 @@ def lake_flow_paths(outlets: DataFrame, graph: DataFrame, water: DataFrame, acc:
         "grid_id", "lake", "cell", "x", "y", "down", F.lit(0).alias("seq"))
     route = cut_lineage(front.select("grid_id", "lake", "seq", "x", "y", "cell"))
     front = cut_lineage(front)
-    for i in range(1, MAX_ROUNDS):
+    for i in count(1):
         nxt = front.where(F.col("down").isNotNull()).select("grid_id", "lake", F.col("down").alias("cell")).join(
             ok, ["grid_id", "cell"]).join(route.select("grid_id", "lake", "cell"), ["grid_id", "lake", "cell"],
                                           "left_anti").withColumn("seq", F.lit(i))

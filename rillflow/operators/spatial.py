@@ -107,8 +107,11 @@ def rasterize(features: DataFrame, grids: DataFrame, key: list[str], size: float
     exploded onto the cell rows whose centre line it crosses (half-open in
     y), the crossings of a (feature, polygon, row) are sorted and paired into
     spans, and spans expand to cells.  Work is proportional to the edges and
-    the covered cells, never to whole grids.  Returns grid_id, x, y, key...
+    the covered cells, never to whole grids.  Features that share a key but
+    differ in shape are filled on their own.  Returns grid_id, x, y, key...
     """
+    named, key = key, [*key, "shape_key"]
+    features = features.withColumn("shape_key", F.xxhash64("geom")).dropDuplicates(key)
     g = grids.select("grid_id", "gw", "gh", "transform").withColumn(
         "gbox",
         F.struct(
@@ -148,4 +151,4 @@ def rasterize(features: DataFrame, grids: DataFrame, key: list[str], size: float
     x_lo = F.greatest(F.floor(F.col("s.a") - 0.5) + 1, F.lit(0)).cast("long")
     x_hi = F.least(F.ceil(F.col("s.b") - 0.5) - 1, F.col("gw") - 1).cast("long")
     cells = spans.where(x_lo <= x_hi).select(*key, "grid_id", "y", F.explode(F.sequence(x_lo, x_hi)).alias("x"))
-    return cells.select("grid_id", "x", "y", *key).distinct()
+    return cells.select("grid_id", "x", "y", *named).distinct()

@@ -49,9 +49,8 @@ def write_depth_series(spark: SparkSession, folder: str, out: str) -> DataFrame:
     replaces only its own frame.
     """
     ws = Workspace(spark, folder)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     s = series(ws).withColumn("frame", F.date_format("ts", frame_ops.STAMP_FORMAT))
-    s.repartition("run_id", "frame").write.mode("overwrite").partitionBy("run_id", "frame").parquet(f"{out}/series")
+    s.repartition("run_id", "frame").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "frame").parquet(f"{out}/series")
     frame_src.rejected_files(ws.t.depth_files).write.mode("overwrite").parquet(f"{out}/rejected")
     frame_ops.overfull_runs(ws.t.depth_files, ws.runs).write.mode("overwrite").parquet(f"{out}/overfull_runs")
     return spark.read.parquet(f"{out}/series").drop("frame")

@@ -72,7 +72,8 @@ def flow_accumulation(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_streams(spark: SparkSession, folder: str, threshold: float = 100) -> DataFrame:
     ws = Workspace(spark, folder)
-    return ws.acc.select("grid_id", "x", "y", "acc", (F.col("acc") >= F.lit(threshold)).alias("is_stream"))
+    every = ws.cells_ck.select("grid_id", "x", "y").join(ws.acc.select("grid_id", "x", "y", "acc"), ["grid_id", "x", "y"], "left")
+    return every.withColumn("is_stream", F.col("acc") >= F.lit(threshold))
 
 
 def list_stream_cells(spark: SparkSession, folder: str, threshold: float = 100) -> DataFrame:
@@ -167,7 +168,8 @@ SELECT r.grid_id, r.x, r.y,
   r.dir_raw,
   CASE r.dir_raw WHEN 1 THEN 1 WHEN 128 THEN 2 WHEN 64 THEN 3 WHEN 32 THEN 4
                  WHEN 16 THEN 5 WHEN 8 THEN 6 WHEN 4 THEN 7 WHEN 2 THEN 8 END AS dir,
-  CASE r.dir_raw WHEN 0 THEN 'mouth' WHEN 255 THEN 'sink' WHEN 247 THEN 'nodata' END AS terminal_kind,
+  CASE WHEN r.dir_raw IN (1, 2, 4, 8, 16, 32, 64, 128) THEN NULL
+       WHEN r.dir_raw = 0 THEN 'mouth' WHEN r.dir_raw = 255 THEN 'sink' ELSE 'nodata' END AS terminal_kind,
   r.ingested_at, CAST(r.versions AS INTEGER) AS versions, g.transform
 FROM r JOIN g ON r.grid_id = g.grid_id
 WHERE r.rn = 1

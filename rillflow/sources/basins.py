@@ -28,7 +28,8 @@ def latest_bodies(files: DataFrame) -> DataFrame:
 
 
 def _parse(body):
-    return F.from_json(body, _DOC, {"mode": "PERMISSIVE"})
+    """The document's fields; NULL unless the whole body is valid JSON (the permissive reader accepts cut ones)."""
+    return F.when(F.try_parse_json(body).isNotNull(), F.from_json(body, _DOC, {"mode": "PERMISSIVE"}))
 
 
 def _geom(geometry):
@@ -80,7 +81,7 @@ def catalog_with_rejects(files: DataFrame) -> DataFrame:
         F.regexp_extract("path", PATH_PATTERN, 2).alias("basin_id"),
         doc.alias("doc"),
     )
-    first = _features(F.col("doc"))[0]
+    first = F.get(_features(F.col("doc")), F.lit(0))
     g = _geom(first["geometry"])
     out = parsed.select(
         "path",
@@ -128,10 +129,8 @@ def write_catalog(files: DataFrame, path: str, rejects_path: str) -> None:
     Overwriting with dynamic partition mode makes a reload of unchanged files
     produce the same catalog.
     """
-    spark = files.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     allrows = catalog_with_rejects(files)
-    basin_catalog(files).repartition("level").write.mode("overwrite").partitionBy("level").parquet(path)
+    basin_catalog(files).repartition("level").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("level").parquet(path)
     allrows.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(rejects_path)
 
 

@@ -10,8 +10,12 @@ _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+def _strip(field):
+    return F.regexp_replace(field, r"^\s+|\s+$", "")
+
+
 def _unquote(field):
-    f = F.trim(field)
+    f = _strip(field)
     return F.when(f.rlike(r'^".*"$'), F.regexp_replace(f, r'^"(.*)"$', "$1")).otherwise(field)
 
 
@@ -22,12 +26,12 @@ def parse_lines(query_points: DataFrame) -> DataFrame:
     """
     lines = query_points.dropDuplicates(["batch_id", "line_no"]).where(F.col("line_no") > 0)
     f = F.split(F.col("line"), _SPLIT)
-    lat_s = F.trim(_unquote(f[1]))
-    lon_s = F.trim(_unquote(f[2]))
+    lat_s = _strip(_unquote(f[1]))
+    lon_s = _strip(_unquote(f[2]))
     p = lines.select(
         "batch_id", "line_no", "line",
         F.size(f).alias("n"),
-        F.trim(_unquote(f[0])).alias("name0"),
+        _strip(_unquote(f[0])).alias("name0"),
         F.when(F.size(f) >= 3, lat_s).alias("lat_s"),
         F.when(F.size(f) >= 3, lon_s).alias("lon_s"),
     )

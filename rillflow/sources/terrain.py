@@ -8,6 +8,7 @@ row-major cell ids without another join.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +107,9 @@ def write_current_cells(cells: DataFrame, path: str, tile: int = 256) -> None:
     part = ["grid_id", "tile_y", "tile_x"]
     try:
         existing = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
         cols = out.columns
@@ -115,8 +118,7 @@ def write_current_cells(cells: DataFrame, path: str, tile: int = 256) -> None:
         )
         changed = changed_rows.select(*part).distinct()
         out = out.join(changed, part, "left_semi")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.repartition(*part).write.mode("overwrite").partitionBy(*part).parquet(path)
+    out.repartition(*part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(path)
 
 
 def quality_report(raw: DataFrame, grids: DataFrame) -> DataFrame:
@@ -164,13 +166,14 @@ def raster_tiles(cells: DataFrame, tile: int = 256, nodata: float = -9999.0) ->
         "dem",
     )
     grouped = c.groupBy("grid_id", "tile_x", "tile_y").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", "dem"))).alias("m"),
+        F.sort_array(F.collect_list(F.struct("pos", "dem"))).alias("cells"),
         F.count("dem").cast("int").alias("valid_cells"),
     )
-    values = F.transform(
-        F.sequence(F.lit(0), F.lit(tile * tile - 1)),
-        lambda p: F.coalesce(F.try_element_at(F.col("m"), p), F.lit(float(nodata))),
-    )
+    # Each cell is followed by the gap up to the next one, so a tile takes one pass over its cells.
+    fill = F.lit(float(nodata))
+    gap = lambda i, e: F.array_repeat(fill, F.coalesce(F.get("cells", i + 1)["pos"], F.lit(tile * tile)) - e["pos"] - 1)
+    runs = F.transform("cells", lambda e, i: F.concat(F.array(F.coalesce(e["dem"], fill)), gap(i, e)))
+    values = F.concat(F.array_repeat(fill, F.get("cells", F.lit(0))["pos"]), F.flatten(runs))
     return grouped.select("grid_id", "tile_x", "tile_y", values.alias("values"), "valid_cells")
 
 

@@ -35,8 +35,7 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing:
     files = spark.read.parquet(landing).drop("batch_id").join(touched, "run_id", "left_semi")
     runs = finished.join(touched, "run_id", "left_semi")
     rebuilt = frame_ops.depth_series(frame_src.read_depth_frames(files), files, runs)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rebuilt.repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(series)
+    rebuilt.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(series)
 
 
 def _split_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
