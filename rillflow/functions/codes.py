@@ -51,6 +51,17 @@ def code_dy(code: Column) -> Column:
     return F.try_element_at(_lit_map({k: v[1] for k, v in CODE_OFFSETS.items()}), code).cast("long")
 
 
+def code_between(dx: Column, dy: Column) -> Column:
+    """Code of the single step by (dx, dy); NULL when that is no step to a neighbour."""
+    steps = _lit_map({f"{x},{y}": code for code, (x, y) in CODE_OFFSETS.items()})
+    return F.try_element_at(steps, F.concat_ws(",", dx, dy)).cast("int")
+
+
+def raw_direction(code: Column) -> Column:
+    """1..8 code to the power-of-two code of delivered rasters."""
+    return F.try_element_at(_lit_map({v: k for k, v in POW2_TO_CODE.items()}), code).cast("int")
+
+
 def step_length(code: Column) -> Column:
     """1 for side steps (odd codes), sqrt(2) for corner steps."""
     return F.when(code.isNull(), None).when(code % 2 == 1, F.lit(1.0)).otherwise(F.lit(SQRT2))

@@ -95,6 +95,12 @@ def flow_edges(cells: DataFrame) -> DataFrame:
     )
 
 
+def directions_between(pairs: DataFrame) -> DataFrame:
+    """Add dir and dir_raw, the flow direction codes from (from_x, from_y) to (to_x, to_y), to pairs of cells."""
+    code = codes.code_between(F.col("to_x") - F.col("from_x"), F.col("to_y") - F.col("from_y"))
+    return pairs.withColumn("dir", code).withColumn("dir_raw", codes.raw_direction(F.col("dir")))
+
+
 def neighbour_pairs(cells: DataFrame, targets: DataFrame | None = None, carry: list[str] | None = None) -> DataFrame:
     """In-grid 8-neighbour pairs: grid_id, x, y, nx, ny, nb_order, code.
 

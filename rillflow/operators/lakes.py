@@ -124,13 +124,21 @@ def revise_lakes(water: DataFrame, streams: DataFrame) -> DataFrame:
     return w
 
 
-def inflow_cells(outline: DataFrame, acc: DataFrame, graph: DataFrame, water: DataFrame, slope_th: float) -> DataFrame:
-    """Outline cells that drain into a lake outside a channel: grid_id, lake, x, y, cell, kind."""
+def inflow_cells(outline: DataFrame, acc: DataFrame, graph: DataFrame, water: DataFrame, cells: DataFrame,
+                 slope_th: float) -> DataFrame:
+    """Outline cells that drain into a lake outside a channel: grid_id, lake, x, y, cell, kind.
+
+    ``cells`` has the directions: a step may lead into water that lies on
+    nodata or missing terrain, which the flow graph does not hold.
+    """
+    wet = water.select("grid_id", F.col("x").alias("down_x"), F.col("y").alias("down_y"))
+    into = flow_steps(cells.select("grid_id", "x", "y", "dir")).join(wet, ["grid_id", "down_x", "down_y"], "left_semi").select(
+        "grid_id", "x", "y", F.lit(True).alias("into_water"))
     wcells = water.select("grid_id", F.col("cell").alias("down"), F.lit(True).alias("down_water"))
     g = graph.join(wcells, ["grid_id", "down"], "left")
     o = outline.join(acc.select("grid_id", "x", "y", "acc"), ["grid_id", "x", "y"], "left").join(
-        g.select("grid_id", "cell", "down_water"), ["grid_id", "cell"], "left")
-    is_direct = (F.col("acc") < F.lit(slope_th)) & F.coalesce(F.col("down_water"), F.lit(False))
+        into, ["grid_id", "x", "y"], "left")
+    is_direct = F.coalesce((F.col("acc") < F.lit(slope_th)) & F.col("into_water"), F.lit(False))
     o = cut_lineage(o.withColumn("direct", is_direct))
     direct = o.where("direct").select("grid_id", "lake", "x", "y", "cell")
     # Paths through land: steps into water end the path.

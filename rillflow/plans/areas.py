@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.grid import in_grid
+from ..functions.grid import corner_lat, corner_lon, in_grid
 from ..operators.spatial import bbox_pairs, rasterize, typical_extent
 from ..sources import lakes as lake_src
 from .workspace import Workspace
@@ -184,6 +184,29 @@ def basin_lake_cover(spark: SparkSession, folder: str, level: int = 7) -> DataFr
                       (F.col("lake_cells") / F.col("cells")).alias("share"))
 
 
+def nearest_cell_corners(spark: SparkSession, folder: str) -> DataFrame:
+    """For each valid point, the nearest cell corner (smallest grid_id) and that corner's coordinates."""
+    ws = Workspace(spark, folder)
+    pts = ws.points.withColumn("pbox", F.struct(F.col("lon").alias("xmin"), F.col("lat").alias("ymin"),
+                                                F.col("lon").alias("xmax"), F.col("lat").alias("ymax")))
+    t = F.col("transform")
+    # A corner is nearest up to half a cell outside the grid; one cell of margin covers that.
+    ends = lambda start, step, n: (start - F.abs(step), start + n * step + F.signum(step) * F.abs(step), start + F.abs(step))
+    span = lambda start, step, n: (F.least(*ends(start, step, n)), F.greatest(*ends(start, step, n)))
+    (x0, x1), (y0, y1) = span(t[0], t[1], F.col("gw")), span(t[3], t[5], F.col("gh"))
+    g = ws.grid_defs.withColumn("gbox", F.struct(x0.alias("xmin"), y0.alias("ymin"), x1.alias("xmax"), y1.alias("ymax")))
+    pairs = bbox_pairs(pts, g, "pbox", "gbox", typical_extent(g, "gbox"))
+    x = F.floor((F.col("lon") - t[0]) / t[1] + 0.5).cast("long")
+    y = F.floor((F.col("lat") - t[3]) / t[5] + 0.5).cast("long")
+    near = pairs.select("batch_id", "line_no", "grid_id", x.alias("x"), y.alias("y"), "gw", "gh", "transform").where(
+        in_grid(F.col("x"), F.col("y"), F.col("gw"), F.col("gh")))
+    found = near.select("batch_id", "line_no", "grid_id", "x", "y", corner_lon(F.col("x"), F.col("y")).alias("corner_lon"),
+                        corner_lat(F.col("x"), F.col("y")).alias("corner_lat"))
+    best = found.groupBy("batch_id", "line_no").agg(
+        F.min_by(F.struct("grid_id", "x", "y", "corner_lon", "corner_lat"), "grid_id").alias("c"))
+    return best.select("batch_id", "line_no", "c.*")
+
+
 def point_upstream_area(spark: SparkSession, folder: str) -> DataFrame:
     """For each valid point, the grid cell it falls in (smallest grid_id) and that cell's acc."""
     ws = Workspace(spark, folder)

@@ -60,6 +60,21 @@ def flow_edges(spark: SparkSession, folder: str) -> DataFrame:
     return cell_ops.flow_edges(ws.cells)
 
 
+def directions_between_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Direction codes of every flow link and of every two links in a row, judged by the cells' positions.
+
+    Two links in a row rarely end at a neighbour; they show where a route
+    cannot be written back as one direction.
+    """
+    edges = cell_ops.flow_edges(Workspace(spark, folder).cells_ck).where("down_exists")
+    one = edges.select("grid_id", F.col("x").alias("from_x"), F.col("y").alias("from_y"), F.col("down_x").alias("to_x"),
+                       F.col("down_y").alias("to_y"))
+    ahead = one.select("grid_id", F.col("from_x").alias("mid_x"), F.col("from_y").alias("mid_y"), "to_x", "to_y")
+    two = one.select("grid_id", "from_x", "from_y", F.col("to_x").alias("mid_x"), F.col("to_y").alias("mid_y")).join(
+        ahead, ["grid_id", "mid_x", "mid_y"]).drop("mid_x", "mid_y")
+    return cell_ops.directions_between(one.unionByName(two).distinct())
+
+
 def cell_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     return cell_ops.neighbour_pairs(ws.cells).select("grid_id", "x", "y", "nx", "ny", "nb_order")

@@ -95,7 +95,7 @@ class Workspace:
         return lake_ops.rank_lakes(self.outlets)
 
     def inflows(self, slope_th: float) -> DataFrame:
-        return cut_lineage(lake_ops.inflow_cells(self.outline, self.acc, self.graph, self.water, slope_th))
+        return cut_lineage(lake_ops.inflow_cells(self.outline, self.acc, self.graph, self.water, self.cells_ck, slope_th))
 
     def groups(self, slope_th: float) -> DataFrame:
         return cut_lineage(lake_ops.group_inflows(self.inflows(slope_th), self.acc, self.grids, slope_th))

@@ -51,6 +51,23 @@ def test_cut_and_empty_basin_documents_are_rejected(spark, folder):
     assert [r.basin_id for r in lookup.load_basin_catalog(spark, folder(basin_files=files)).collect()] == ["1"]
 
 
+def test_nearest_corners_give_back_their_position(spark, folder):
+    lines = ["name,lat,lon", "inside,9.976,0.014", "west edge,9.97,-0.004", "half-way,9.97,0.005", "too far,9.97,-0.02"]
+    points = [{"batch_id": "b", "line_no": i, "line": t, "uploaded_at": T0} for i, t in enumerate(lines)]
+    got = {r.line_no: r for r in areas.nearest_cell_corners(
+        spark, folder(query_points=points, grids=[grid_row("h", 9, 9), grid_row("g", 9, 9)])).collect()}
+    assert {k: (r.grid_id, r.x, r.y) for k, r in got.items()} == {1: ("g", 1, 2), 2: ("g", 0, 3), 3: ("g", 1, 3)}
+    assert (got[1].corner_lon, got[1].corner_lat) == pytest.approx((0.01, 9.98))
+
+
+def test_directions_between_cells(spark, folder):
+    # East, then south-west, then out of the grid: the second link ends straight below the first cell.
+    got = terrain.directions_between_cells(spark, folder(
+        terrain_cells=cell_rows("g", dirs=[[1, 8], [4, 0]]), grids=[grid_row("g", 2, 2)])).collect()
+    assert {(r.from_x, r.from_y, r.to_x, r.to_y): (r.dir, r.dir_raw) for r in got} == {
+        (0, 0, 1, 0): (1, 1), (1, 0, 0, 1): (6, 8), (0, 0, 0, 1): (7, 4)}
+
+
 def test_white_space_around_coordinates_is_dropped(spark, folder):
     lines = ["name,lat,lon", "a,\t1.5 , 2.5\t"]
     points = [{"batch_id": "b", "line_no": i, "line": t, "uploaded_at": T0} for i, t in enumerate(lines)]
