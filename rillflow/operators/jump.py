@@ -86,17 +86,20 @@ def upstream_totals(graph: DataFrame, sums: dict[str, str], longest: str | None
     return s.select(*res)
 
 
-def first_marked(graph: DataFrame, marked: str) -> DataFrame:
+def first_marked(graph: DataFrame, marked: str, length: str | None = None) -> DataFrame:
     """For every cell, the first cell on its path (itself first) with ``marked`` true.
 
     Returns (grid_id, cell, hit) with ``hit`` NULL when the path ends or
-    cycles without meeting a marked cell.
+    cycles without meeting a marked cell.  With ``length`` (a step-length
+    column), ``distance`` is the length of the path to ``hit``.
     """
     m = F.col(marked)
+    far = lambda *cols: list(cols) if length else []
     s = graph.select(
         *KEY,
         F.when(m, F.col("cell")).alias("hit"),
         F.when(~m, F.col("down")).alias("ptr"),
+        *far(F.when(m, 0.0).otherwise(F.col(length or marked).cast("double")).alias("dist")),
     )
     s = cut_lineage(s.repartition(*KEY))
     prev = None
@@ -108,18 +111,19 @@ def first_marked(graph: DataFrame, marked: str) -> DataFrame:
         prev = live
         active = s.where(open_).select("grid_id", "cell", "ptr")
         target = s.select("grid_id", F.col("cell").alias("ptr"), F.col("hit").alias("_hit2"),
-                          F.col("ptr").alias("_ptr2"))
+                          F.col("ptr").alias("_ptr2"), *far(F.col("dist").alias("_dist2")))
         hop = active.join(target, ["grid_id", "ptr"], "left").select(
             "grid_id", "cell", "_hit2", F.when(F.col("_hit2").isNull(), F.col("_ptr2")).alias("_ptr2"),
-            F.lit(True).alias("_moved"),
+            F.lit(True).alias("_moved"), *far("_dist2"),
         )
         nxt = s.join(hop, KEY, "left").select(
             *KEY,
             F.when(F.col("_moved"), F.col("_hit2")).otherwise(F.col("hit")).alias("hit"),
             F.when(F.col("_moved"), F.col("_ptr2")).otherwise(F.col("ptr")).alias("ptr"),
+            *far((F.col("dist") + F.coalesce("_dist2", F.lit(0.0))).alias("dist")),
         )
         old, s = s, cut_lineage(nxt)
         release(s.sparkSession, old)
     else:
         raise CycleLimitError("pointer jumping did not settle within the round limit")
-    return s.select(*KEY, "hit")
+    return s.select(*KEY, "hit", *far(F.when(F.col("hit").isNotNull(), F.col("dist")).alias("distance")))

@@ -60,8 +60,8 @@ def typical_extent(df: DataFrame, box: str = "bbox", floor: float = 1e-4) -> flo
 
 
 def points_in_polygons(points: DataFrame, polys: DataFrame, point_key: list[str], poly_key: list[str],
-                       size: float | None = None) -> DataFrame:
-    """All (point, polygon feature) pairs where the point is inside or on the boundary.
+                       size: float | None = None, edges_count: bool = True) -> DataFrame:
+    """All (point, polygon feature) pairs where the point is inside or, with ``edges_count``, on the boundary.
 
     ``points`` has point_key + lon, lat; ``polys`` has poly_key + geom, bbox.
     Containment is even-odd over all rings of a polygon (holes excluded),
@@ -95,7 +95,8 @@ def points_in_polygons(points: DataFrame, polys: DataFrame, point_key: list[str]
     per_poly = j.groupBy(*point_key, *poly_key, "poly_no").agg(
         F.bool_or(on_edge).alias("touch"), F.count(F.when(crosses, 1)).alias("n")
     )
-    inside = per_poly.where(F.col("touch") | (F.col("n") % 2 == 1))
+    odd = F.col("n") % 2 == 1
+    inside = per_poly.where(F.col("touch") | odd if edges_count else ~F.col("touch") & odd)
     return inside.select(*point_key, *poly_key).distinct()
 
 

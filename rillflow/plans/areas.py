@@ -207,9 +207,8 @@ def nearest_cell_corners(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("batch_id", "line_no", "c.*")
 
 
-def point_upstream_area(spark: SparkSession, folder: str) -> DataFrame:
-    """For each valid point, the grid cell it falls in (smallest grid_id) and that cell's acc."""
-    ws = Workspace(spark, folder)
+def point_cells(ws: Workspace) -> DataFrame:
+    """For each valid point, the grid cell it falls in (smallest grid_id): batch_id, line_no, grid_id, x, y."""
     pts = ws.points.withColumn("pbox", F.struct(F.col("lon").alias("xmin"), F.col("lat").alias("ymin"),
                                                 F.col("lon").alias("xmax"), F.col("lat").alias("ymax")))
     t = F.col("transform")
@@ -223,6 +222,12 @@ def point_upstream_area(spark: SparkSession, folder: str) -> DataFrame:
     cand = pairs.select("batch_id", "line_no", "grid_id", x.alias("x"), y.alias("y"), "gw", "gh").where(
         in_grid(F.col("x"), F.col("y"), F.col("gw"), F.col("gh")))
     best = cand.groupBy("batch_id", "line_no").agg(F.min_by(F.struct("grid_id", "x", "y"), "grid_id").alias("c"))
-    j = best.select("batch_id", "line_no", "c.grid_id", "c.x", "c.y").join(
+    return best.select("batch_id", "line_no", "c.grid_id", "c.x", "c.y")
+
+
+def point_upstream_area(spark: SparkSession, folder: str) -> DataFrame:
+    """For each valid point, its grid cell and that cell's acc."""
+    ws = Workspace(spark, folder)
+    j = point_cells(ws).join(
         ws.acc.select("grid_id", "x", "y", "acc"), ["grid_id", "x", "y"], "left")
     return j.select("batch_id", "line_no", "grid_id", "x", "y", "acc")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import frames as frame_ops
+from ..operators.spatial import points_in_polygons
+from ..session import cut_lineage
 from ..sources import frames as frame_src
 from ..sources import runs as run_src
 from .workspace import Workspace
@@ -97,17 +99,61 @@ def approx_depth_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return frame_ops.approx_depth_quantiles(series(ws))
 
 
-def align_grids(spark: SparkSession, folder: str) -> DataFrame:
-    """Frame cells located in their run's terrain grid, with ground elevation when inside."""
-    ws = Workspace(spark, folder)
-    r = ws.runs.select("run_id", "grid_id")
-    f = ws.frames.join(r, "run_id").join(ws.grid_defs.select("grid_id", "gw", "gh", "transform"), "grid_id")
+def in_terrain_grid(ws: Workspace, frames: DataFrame) -> DataFrame:
+    """Add grid_id, x, y and in_grid, the frame cell's place in its run's terrain grid, and the run's rain."""
+    r = ws.runs.select("run_id", "grid_id", "rain_mm_h")
+    f = frames.join(r, "run_id").join(ws.grid_defs.select("grid_id", "gw", "gh", "transform"), "grid_id")
     t = F.col("transform")
     x = F.floor((F.col("lon") - t[0]) / t[1]).cast("long")
     y = F.floor((F.col("lat") - t[3]) / t[5]).cast("long")
-    f = f.select("run_id", "file_name", "col", "row", "grid_id", x.alias("x"), y.alias("y"), "gw", "gh")
+    f = f.withColumns({"x": x, "y": y})
     inside = (F.col("x") >= 0) & (F.col("x") < F.col("gw")) & (F.col("y") >= 0) & (F.col("y") < F.col("gh"))
-    f = f.withColumn("in_grid", inside)
+    return f.withColumn("in_grid", inside).drop("gw", "gh", "transform")
+
+
+def align_grids(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame cells located in their run's terrain grid, with ground elevation when inside."""
+    ws = Workspace(spark, folder)
+    f = in_terrain_grid(ws, ws.frames)
     dem = ws.cells.select("grid_id", "x", "y", "dem", F.lit(True).alias("in_grid"))
     j = f.join(dem, ["grid_id", "x", "y", "in_grid"], "left")
     return j.select("run_id", "file_name", "col", "row", "grid_id", "x", "y", "in_grid", "dem")
+
+
+def flood_hazard_map(spark: SparkSession, folder: str, min_depth: float = 0.3) -> DataFrame:
+    """Per terrain cell over all finished runs: how many flood it, how deep, and from how little rain.
+
+    A run floods a cell when its depth exceeds ``min_depth`` at any time.
+    """
+    ws = Workspace(spark, folder)
+    placed = in_terrain_grid(ws, series(ws)).where("in_grid AND depth IS NOT NULL")
+    per_run = placed.groupBy("grid_id", "x", "y", "run_id").agg(F.max("depth").alias("deepest"), F.first("rain_mm_h").alias("rain"))
+    wet = F.col("deepest") > min_depth
+    return per_run.groupBy("grid_id", "x", "y").agg(
+        F.count(F.lit(1)).alias("runs"), F.count(F.when(wet, 1)).alias("wet_runs"), F.max("deepest").alias("max_depth"),
+        F.min_by("run_id", F.struct(-F.col("deepest"), F.col("run_id"))).alias("worst_run"),
+        F.min(F.when(wet & ~F.isnan("rain"), F.col("rain"))).alias("least_rain"))
+
+
+def basin_flood_impact(spark: SparkSession, folder: str, level: int = 12, min_depth: float = 0.3) -> DataFrame:
+    """Per finished run and basin it covers: flooded share, greatest depth, and when the water comes, peaks and goes.
+
+    Runs share most cell positions, so every distinct position is located once.
+    """
+    ws = Workspace(spark, folder)
+    s = cut_lineage(series(ws).where("depth IS NOT NULL"))
+    places = s.select("lon", "lat").distinct().select(F.struct("lon", "lat").alias("place"), "lon", "lat")
+    found = points_in_polygons(places, ws.basins(level), ["place"], ["basin_id"], edges_count=False)
+    rows = s.join(found.select("place.lon", "place.lat", "basin_id"), ["lon", "lat"])
+    key = ["run_id", "basin_id"]
+    wet = F.col("depth") > min_depth
+    per_cell = rows.groupBy(*key, "col", "row").agg(
+        F.max("depth").alias("deepest"), F.min(F.when(wet, F.col("ts"))).alias("first"), F.max(F.when(wet, F.col("ts"))).alias("last"))
+    total = per_cell.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("cells"), F.count("first").alias("wet_cells"), F.max("deepest").alias("max_depth"),
+        F.min("first").alias("first_wet"), F.max("last").alias("last_wet"))
+    peak = rows.where(wet).groupBy(*key, "ts").agg(F.count_distinct("col", "row").alias("n")).groupBy(*key).agg(
+        F.min_by("ts", F.struct(-F.col("n"), F.col("ts"))).alias("peak_ts"))
+    return total.join(peak, key, "left").select(
+        "run_id", F.lit(level).cast("int").alias("level"), "basin_id", "cells", "wet_cells",
+        (F.col("wet_cells") / F.col("cells")).alias("share"), "max_depth", "first_wet", "last_wet", "peak_ts")
