@@ -9,20 +9,17 @@ any number of lakes run in one job.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.grid import grid_defs, in_grid
-from ..session import cut_lineage
+from ..session import cut_lineage, release
 from . import jump
 from .cells import flow_steps, neighbour_pairs
 from .components import connected_components
 from .spatial import rasterize
 
 
-
 def lake_cells(lakes: DataFrame, grids: DataFrame) -> DataFrame:
     """(grid_id, x, y, lake_id) for every grid cell whose centre is inside a lake."""
     return rasterize(lakes, grid_defs(grids), ["lake_id"])
@@ -94,34 +91,36 @@ def _flanks(d, x, y, tx, ty):
     return f1x, f1y, f2x, f2y
 
 
+def _place(x, y):
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
 def revise_lakes(water: DataFrame, streams: DataFrame) -> DataFrame:
     """Grow water up stream cells whose down cell and one flank are water.
 
     ``water``: grid_id, x, y.  ``streams``: stream cells with dir (grid_id, x,
-    y, dir).  Rounds repeat until no cell is added; only candidate stream
-    cells and the water set take part in each round.  Returns grid_id, x, y, added.
+    y, dir).  A round takes whole reaches: every stream cell that meets water
+    by going down cells with a wet flank.  More rounds are needed only where
+    new water is the flank of other cells.  Returns grid_id, x, y, added.
     """
     s = flow_steps(streams.select("grid_id", "x", "y", "dir"))
     f1x, f1y, f2x, f2y = _flanks(F.col("dir"), F.col("x"), F.col("y"), F.col("down_x"), F.col("down_y"))
-    cand = s.select("grid_id", "x", "y", F.col("down_x").alias("tx"), F.col("down_y").alias("ty"),
-                    f1x.alias("f1x"), f1y.alias("f1y"), f2x.alias("f2x"), f2y.alias("f2y"))
-    base = water.select("grid_id", "x", "y").distinct()
-    cand = cut_lineage(cand.join(base, ["grid_id", "x", "y"], "left_anti"))
+    base = water.select("grid_id", _place(F.col("x"), F.col("y")).alias("cell")).distinct()
     w = cut_lineage(base.withColumn("added", F.lit(False)))
+    cand = cut_lineage(s.select("grid_id", _place(F.col("x"), F.col("y")).alias("cell"), _place(F.col("down_x"), F.col("down_y")).alias("down"),
+                                F.array(_place(f1x, f1y), _place(f2x, f2y)).alias("flanks")))
     while True:
-        ws = w.select("grid_id", "x", "y")
-        todo = cand.join(ws, ["grid_id", "x", "y"], "left_anti")
-        down_w = todo.join(ws.select("grid_id", F.col("x").alias("tx"), F.col("y").alias("ty")), ["grid_id", "tx", "ty"],
-                           "left_semi")
-        f1 = ws.select("grid_id", F.col("x").alias("f1x"), F.col("y").alias("f1y"), F.lit(True).alias("w1"))
-        f2 = ws.select("grid_id", F.col("x").alias("f2x"), F.col("y").alias("f2y"), F.lit(True).alias("w2"))
-        new = down_w.join(f1, ["grid_id", "f1x", "f1y"], "left").join(f2, ["grid_id", "f2x", "f2y"], "left").where(
-            F.col("w1") | F.col("w2")).select("grid_id", "x", "y").distinct()
-        new = cut_lineage(new)
-        if new.limit(1).count() == 0:
+        wet = w.select("grid_id", "cell")
+        dry = cand.join(wet, ["grid_id", "cell"], "left_anti")
+        flanked = dry.select("grid_id", "cell", "down", F.explode("flanks").alias("flank")).join(
+            wet.withColumnRenamed("cell", "flank"), ["grid_id", "flank"], "left_semi").select("grid_id", "cell", "down").distinct()
+        reaches = cut_lineage(flanked.join(wet.select("grid_id", F.col("cell").alias("down"), F.lit(True).alias("m")),
+                                           ["grid_id", "down"], "left").withColumn("m", F.coalesce("m", F.lit(False))))
+        if reaches.where("m").isEmpty():
             break
-        w = cut_lineage(w.unionByName(new.withColumn("added", F.lit(True))))
-    return w
+        new = jump.first_marked(reaches, "m").where(F.col("hit").isNotNull()).select("grid_id", "cell", F.lit(True).alias("added"))
+        w = cut_lineage(w.unionByName(new))
+    return w.select("grid_id", "cell.x", "cell.y", "added")
 
 
 def inflow_cells(outline: DataFrame, acc: DataFrame, graph: DataFrame, water: DataFrame, cells: DataFrame,
@@ -211,26 +210,26 @@ def hillslopes(graph: DataFrame, water: DataFrame, inflow_ids: DataFrame) -> Dat
 def lake_flow_paths(outlets: DataFrame, graph: DataFrame, water: DataFrame, acc: DataFrame, slope_th: float) -> DataFrame:
     """From each outlet, cells in flow order while not water and acc < slope_th.
 
-    The walk advances every route one step per round; routes are short
-    (acc grows at least by one per step, so a route is below slope_th cells)
-    and only the route frontier is joined each round.  Returns grid_id, lake,
-    seq, x, y.
+    Routes double in length every round: the cells a route has lead to as many
+    new ones by hops as long as the route.  acc is NULL on and below cycles,
+    so no route meets a cell twice.  Returns grid_id, lake, seq, x, y.
     """
-    ok = graph.join(acc.select("grid_id", "cell", "acc"), ["grid_id", "cell"]).where(
+    ok = cut_lineage(graph.join(acc.select("grid_id", "cell", "acc"), ["grid_id", "cell"]).where(
         F.col("acc") < F.lit(slope_th)).join(water.select("grid_id", "cell"), ["grid_id", "cell"], "left_anti").select(
-        "grid_id", "cell", "x", "y", "down")
-    ok = cut_lineage(ok)
-    front = outlets.select("grid_id", "lake", "cell").join(ok, ["grid_id", "cell"]).select(
-        "grid_id", "lake", "cell", "x", "y", "down", F.lit(0).alias("seq"))
-    route = cut_lineage(front.select("grid_id", "lake", "seq", "x", "y", "cell"))
-    front = cut_lineage(front)
-    for i in count(1):
-        nxt = front.where(F.col("down").isNotNull()).select("grid_id", "lake", F.col("down").alias("cell")).join(
-            ok, ["grid_id", "cell"]).join(route.select("grid_id", "lake", "cell"), ["grid_id", "lake", "cell"],
-                                          "left_anti").withColumn("seq", F.lit(i))
-        nxt = cut_lineage(nxt)
-        if nxt.limit(1).count() == 0:
+        "grid_id", "cell", "x", "y", "down"))
+    hop = cut_lineage(ok.select("grid_id", "cell", "down").join(
+        ok.select("grid_id", F.col("cell").alias("down")), ["grid_id", "down"], "left_semi"))
+    route = cut_lineage(outlets.select("grid_id", "lake", "cell", F.lit(0).alias("seq")).join(
+        ok.select("grid_id", "cell"), ["grid_id", "cell"], "left_semi"))
+    length = 1
+    while True:
+        new = cut_lineage(route.join(hop, ["grid_id", "cell"]).select(
+            "grid_id", "lake", F.col("down").alias("cell"), (F.col("seq") + length).alias("seq")))
+        if new.isEmpty():
             break
-        route = cut_lineage(route.unionByName(nxt.select("grid_id", "lake", "seq", "x", "y", "cell")))
-        front = nxt
-    return route.select("grid_id", "lake", F.col("seq").cast("int").alias("seq"), "x", "y")
+        route = route.unionByName(new)
+        onward = hop.select("grid_id", F.col("cell").alias("down"), F.col("down").alias("further"))
+        old, hop = hop, cut_lineage(hop.join(onward, ["grid_id", "down"]).select("grid_id", "cell", F.col("further").alias("down")))
+        release(hop.sparkSession, old)
+        length *= 2
+    return route.join(ok.select("grid_id", "cell", "x", "y"), ["grid_id", "cell"]).select("grid_id", "lake", "seq", "x", "y")
