@@ -10,6 +10,7 @@ import random
 import pytest
 
 from conftest import cell_rows, grid_row
+from rillflow.operators.surface import d8_directions
 from rillflow.plans import surface, terrain
 
 POW2 = {1: (1, 0), 128: (1, -1), 64: (0, -1), 32: (-1, -1), 16: (-1, 0), 8: (-1, 1), 4: (0, 1), 2: (1, 1)}
@@ -165,3 +166,15 @@ def test_fill_matches_brute_force_across_tiles(spark, folder, seed, tile):
     got = {(r["x"], r["y"]): r["filled"] for r in surface.fill_depressions(spark, f, tile=tile).collect()}
     assert got == brute_fill(dem)
     assert all(got[(x, y)] >= dem[y][x] for (x, y) in got)
+
+
+def test_flats_drain_across_tiles(spark):
+    # Few distinct heights make flats wider than a tile.
+    dem = random_dem(8, 11, 10, top=1, gaps=0.1)
+    for y in range(2, 9):
+        for x in range(1, 10):
+            dem[y][x] = 1.0
+    rows = [("g", x, y, h) for y, line in enumerate(dem) for x, h in enumerate(line) if h is not None]
+    valid = spark.createDataFrame(rows, "grid_id string, x long, y long, dem double")
+    got = {(r["x"], r["y"]): r["dir"] for r in d8_directions(valid, tile=3).collect()}
+    assert got == {c: code for c, (code, _) in brute_d8(dem).items()}
