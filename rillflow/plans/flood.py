@@ -63,7 +63,8 @@ def slice_frames(spark: SparkSession, folder: str, run_id: str | None = None, ts
                  lat_max: float = 90.0) -> DataFrame:
     """Depth grid of one run at one time inside a box.
 
-    Without a run and time, the earliest frame of the smallest run id is served.
+    Without a run, the smallest run id that has a frame (at ``ts``, if given)
+    is served; without a time, its earliest frame.
     """
     ws = Workspace(spark, folder)
     files = ws.t.depth_files
@@ -71,7 +72,8 @@ def slice_frames(spark: SparkSession, folder: str, run_id: str | None = None, ts
         files = files.where(F.col("run_id") == run_id)
     stacked = frame_ops.stack_frames(frame_src.read_depth_frames(files))
     if run_id is None or ts is None:
-        first = stacked.groupBy("run_id").agg(F.min("ts").alias("ts")).orderBy("run_id").first()
+        at = stacked if ts is None else stacked.where(F.col("ts") == F.lit(ts).cast("timestamp_ntz"))
+        first = at.groupBy("run_id").agg(F.min("ts").alias("ts")).orderBy("run_id").first()
         if first is None:
             return stacked.select("col", "row", "lon", "lat", "depth").limit(0)
         run_id, ts = first["run_id"], first["ts"]
