@@ -2,7 +2,7 @@
 
 Every license in ``LICENSES`` makes one rule per signature form: identifier
 tag, link, grant, notice and title.  A rule is tried only on texts that hold
-its keyword.  Detections are settled in the order of the forms: one that lies
+all words it needs.  Detections are settled in the order of the forms: one that lies
 inside the words of a stronger detection is suppressed, so "GNU Lesser General
 Public License" does not also count as a plain general public license.
 """
@@ -87,32 +87,40 @@ FORMS = (
 # Phrases that count as a mention of a license family wherever their words stand together.
 MENTIONS = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 MENTION_SCORE = 0.5
-SCAN_WORDS = ("licen", "all rights reserved", "public domain", "publicdomain", "creative", "wtfpl", "cc0", "spdx", "cecill", "scripts sil")
 
 DETECTION = T.StructType([T.StructField("label", T.StringType()), T.StructField("form", T.StringType()),
                           T.StructField("start", T.IntegerType()), T.StructField("words", T.IntegerType())])
 
 
-def _keyword(pattern: str) -> str:
-    """The longest fixed piece of a pattern with no alternatives: a text without it cannot match."""
-    if "|" in re.sub(r"\(\?:[^()]*(?:\(\?:[^()]*\)[^()]*)*\)", "", pattern):
-        return ""
-    fixed = re.sub(r"\(\?:[^()]*(?:\(\?:[^()]*\)[^()]*)*\)(?:\{[^}]*\}|\?)*\??", "\0", pattern)
-    fixed = re.sub(r"\[[^\]]*\][*+?]?|.\?", "\0", fixed)
-    return max(fixed.split("\0"), key=len).strip()
+def needed_words(pattern: str) -> list[frozenset[str]]:
+    """Whole words that a match cannot do without, one set for each alternative of a pattern."""
+    def edges(group: re.Match) -> str:
+        # A group leaves the words beside it whole only where it always brings the space between them.
+        parts = group[1].split("|")
+        return "".join(" " if all(p[at:][:1] == " " for p in parts) else "\0" for at in (0, -1))
 
+    flat = re.sub(r"\[[^\]]*\][*+?]*|[^()]\?(?!:)", "\0", pattern)
+    while "(" in flat:
+        flat = re.sub(r"\(\?:([^()]*)\)\??", edges, flat)
+    return [frozenset(w for w in part.split(" ") if w.isalnum()) for part in flat.split("|")]
 
-def build_rules() -> list[tuple[str, str, int, str, re.Pattern]]:
-    """All rules in order: label, form, rank of the form, keyword and pattern."""
+
+def build_rules() -> list[tuple[str, str, int, list[frozenset[str]], re.Pattern]]:
+    """All rules in order: label, form, rank of the form, needed words and pattern."""
     rules = []
     for rank, (form, _, pattern) in enumerate(FORMS):
         for label, (identifier, name, link) in LICENSES.items():
             text = pattern.format(identifier=identifier, name=name, link=link)
-            rules.append((label, form, rank, _keyword(link if form == "link" else identifier if form == "tag" else name),
+            rules.append((label, form, rank, needed_words(link if form == "link" else identifier if form == "tag" else name),
                           re.compile(f"(?<![^ ]){text}(?![^ ])")))
     return rules
 
 
+def scan_vocabulary(rules: list) -> frozenset[str]:
+    """Every word that some rule or mention needs."""
+    return frozenset().union(*(words for rule in rules for words in rule[3]), *(phrase.split() for phrase in MENTIONS))
+
+
 def settle(found: list[tuple[int, int, int, str, str]]) -> list[tuple[int, int, int, str, str]]:
     """Detections (rank, start, end, label, form) that lie in no stronger one, and in no longer one of the same rank."""
     kept: list[tuple[int, int, int, str, str]] = []
@@ -131,13 +139,16 @@ def settle(found: list[tuple[int, int, int, str, str]]) -> list[tuple[int, int,
     return kept
 
 
-def scan_words(text: str, rules: list) -> tuple[list[tuple], list[tuple]]:
-    """Settled detections and plain mentions in a text of lower-case words joined by single spaces."""
-    if not any(w in text for w in SCAN_WORDS):
+def scan_words(words: list[str], rules: list, vocabulary: frozenset[str]) -> tuple[list[tuple], list[tuple]]:
+    """Settled detections and plain mentions in a text of lower-case words."""
+    held = vocabulary.intersection(words)
+    tried = [rule for rule in rules if any(needed <= held for needed in rule[3])]
+    phrases = [phrase for phrase in MENTIONS if held.issuperset(phrase.split())]
+    if not tried and not phrases:
         return [], []
-    spans = [(rank, m.start(), m.end(), label, form) for label, form, rank, keyword, pattern in rules
-             if keyword in text for m in pattern.finditer(text)]
-    mentions = [(m.start(), label, phrase.count(" ") + 1) for phrase, label in MENTIONS.items()
+    text = " ".join(words)
+    spans = [(rank, m.start(), m.end(), label, form) for label, form, rank, _, pattern in tried for m in pattern.finditer(text)]
+    mentions = [(m.start(), MENTIONS[phrase], phrase.count(" ") + 1) for phrase in phrases
                 for m in re.finditer(f"(?<![^ ]){phrase}(?![^ ])", text)]
     if not spans and not mentions:
         return [], []
@@ -150,15 +161,17 @@ def scan_words(text: str, rules: list) -> tuple[list[tuple], list[tuple]]:
 def _scanner(out: pa.Schema):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = build_rules()
+        vocabulary = scan_vocabulary(rules)
         table = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
         names = [f.name for f in DETECTION.fields]
         for batch in batches:
             texts = batch.column("__text")
             counts, found, mentions = [], [], []
             for text in texts:
-                words = (text.as_py() or "").encode().translate(table).split()
+                words = (text.as_py() or "").encode().translate(table).decode().split(" ")
+                words = [w for w in words if w]
                 counts.append(len(words))
-                hits, plain = scan_words(b" ".join(words).decode(), rules)
+                hits, plain = scan_words(words, rules, vocabulary)
                 found.append([dict(zip(names, h)) for h in hits])
                 mentions.append([dict(zip(names, m)) for m in plain])
             rest = batch.remove_column(batch.schema.get_field_index("__text"))

@@ -246,6 +246,17 @@ def test_license_detections(spark, odd_docs):
     assert license_scan.scan_licenses(odd_docs).count() == odd_docs.count()
 
 
+def test_links_name_their_license_alone(spark):
+    links = [(label, f"more at https://www.{link.replace(' ', '/')}") for label, (_, _, link) in license_scan.LICENSES.items()]
+    found = license_scan.scan_licenses(spark.createDataFrame(links, "label string, text string")).collect()
+    assert {r.label: [(d.label, d.form) for d in r.detections] for r in found} == {label: [(label, "link")] for label, _ in links}
+
+
+def test_rules_need_only_words_of_their_matches():
+    assert all(needed for rule in license_scan.build_rules() for needed in rule[3])
+    assert license_scan.needed_words("(?:the )?a(?: (?:version |v ?)?2 0)?|no ?b(?:c)? licen[cs]e d(?:e|f) g") == [{"a"}, {"g"}]
+
+
 def test_urls_match_a_plain_search(spark):
     rng = random.Random(5)
     hosts = ["net", "a.net", "b.a.net", "xa.net", "org", "a.org", "c.b.a.net", ""]
