@@ -1,7 +1,8 @@
 """License detection with ordered signature rules.
 
 Every license in ``LICENSES`` makes one rule per signature form: identifier
-tag, link, grant, notice and title.  A rule is tried only on texts that hold
+tag, link, grant, notice and title, the last three also with its short name.
+Sentences of the license texts find licenses that are not named.  A rule is tried only on texts that hold
 all words it needs.  Detections are settled in the order of the forms: one that lies
 inside the words of a stronger detection is suppressed, so "GNU Lesser General
 Public License" does not also count as a plain general public license.
@@ -72,17 +73,115 @@ LICENSES = {
     "sspl-1.0": ("sspl 1 0", "server side public license", "mongodb com licensing server side public license"),
     "unlicense": ("unlicense", "(?:the )?unlicense", "unlicense org"),
     "upl-1.0": ("upl 1 0", "universal permissive license", "oss oracle com licenses upl"),
-    "wtfpl": ("wtfpl", "do what the [^ ]+ you want to public license", "wtfpl net"),
+    "wtfpl": ("wtfpl", "do what the [^ ]+ you want to public license|wtfpl", "wtfpl net"),
     "zlib": ("zlib", "zlib (?:libpng )?license", "opensource org licenses zlib"),
     "zpl-2.1": ("zpl 2 1", "zope public license", "opensource org licenses zpl"),
 }
-# Signature forms from the strongest to the weakest: name, confidence, pattern.
+# Short names with their version mean a license wherever they stand; other identifiers count only behind "licensed under".
+SHORT_NAMES = {
+    "agpl-3.0": ("agpl", "3(?: 0)?"),
+    "apache-1.1": ("apache", "1 1 licen[cs]e"),
+    "apache-2.0": ("apache", "2(?: 0)? licen[cs]e"),
+    "bsd-2-clause": ("bsd", "2 clause"),
+    "bsd-3-clause": ("bsd", "3 clause"),
+    "bsd-4-clause": ("bsd", "4 clause"),
+    "bsl-1.1": ("busl", "1 1"),
+    "cc-by-4.0": ("cc by", "4 0"),
+    "cc-by-nc-4.0": ("cc by nc", "4 0"),
+    "cc-by-nd-4.0": ("cc by nd", "4 0"),
+    "cc-by-sa-4.0": ("cc by sa", "4 0"),
+    "cc-by-sa-3.0": ("cc by sa", "3 0"),
+    "cc0-1.0": ("cc0", "1 0"),
+    "cddl-1.0": ("cddl", "1 0"),
+    "cecill-2.1": ("cecill", "2 1"),
+    "eupl-1.2": ("eupl", "1 2"),
+    "gfdl-1.3": ("gfdl", "1 3"),
+    "gpl-1.0": ("gpl", "1(?: 0)?"),
+    "gpl-2.0": ("gpl", "2(?: 0)?"),
+    "gpl-3.0": ("gpl", "3(?: 0)?"),
+    "lgpl-2.1": ("lgpl", "2 1"),
+    "lgpl-3.0": ("lgpl", "3(?: 0)?"),
+    "lppl-1.3": ("lppl", "1 3c?"),
+    "mpl-1.1": ("mpl", "1 1"),
+    "mpl-2.0": ("mpl", "2(?: 0)?"),
+    "odbl-1.0": ("odbl", "1 0"),
+    "ofl-1.1": ("ofl", "1 1"),
+    "sspl-1.0": ("sspl", "1(?: 0)?"),
+    "zpl-2.1": ("zpl", "2 1"),
+}
+# Sentences of the license texts and of their standard notices.  Where licenses share a beginning, the longer match counts.
+SENTENCES = (
+    ("agpl-3.0", "gnu affero general public license as published by the free software foundation either version 3"),
+    ("agpl-3.0", "your modified version must prominently offer all users interacting with it remotely"),
+    ("apache-1.1", "redistribution and use in source and binary forms(?: [^ ]+){0,150}? the end user documentation included with the redistribution"),
+    ("apache-2.0", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("artistic-2.0", "you are permitted to use the standard version and create and use modified versions for any purpose without restriction"),
+    ("beerware", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("blueoak-1.0", "each contributor licenses you to do everything with this software that would otherwise infringe"),
+    ("bsd-2-clause", "redistribution and use in source and binary forms(?: with or without modification are permitted)?"),
+    ("bsd-3-clause", "redistribution and use in source and binary forms(?: [^ ]+){0,200}? may be used to endorse or promote"),
+    ("bsd-4-clause", "redistribution and use in source and binary forms(?: [^ ]+){0,150}? all advertising materials mentioning features or use of this software"
+                     "(?: [^ ]+){0,100}? may be used to endorse or promote products"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsl-1.1", "the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use"),
+    ("cc0-1.0", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders"),
+    ("cddl-1.0", "conditioned upon your compliance with section 3 1 below and subject to third party intellectual property claims the initial developer hereby grants you"),
+    ("cecill-2.1", "the licensee is authorized to use the software without any limitation as to its fields of application"),
+    ("copyright-reserved", "no part of this (?:publication|book|work|document) may be reproduced"),
+    ("elastic-2.0", "the licensor grants you a non exclusive royalty free worldwide non sublicensable non transferable license to use copy distribute"),
+    ("epl-2.0", "secondary license means either the gnu general public license version 2 0 or any later versions"),
+    ("eupl-1.2", "the licensor hereby grants you a worldwide royalty free non exclusive sublicensable licence"),
+    ("gfdl-1.3", "the purpose of this license is to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("gpl-1.0", "gnu general public license as published by the free software foundation either version 1"),
+    ("gpl-2.0", "gnu general public license as published by the free software foundation (?:either )?version 2"),
+    ("gpl-2.0", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("gpl-3.0", "gnu general public license as published by the free software foundation (?:either )?version 3"),
+    ("gpl-3.0", "the gnu general public license is intended to guarantee your freedom to share and change all versions of a program"),
+    ("isc", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("lgpl-2.1", "gnu lesser general public license as published by the free software foundation (?:either )?version 2 1"),
+    ("lgpl-3.0", "gnu lesser general public license as published by the free software foundation (?:either )?version 3"),
+    ("lgpl-3.0", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("lppl-1.3", "this work has the lppl maintenance status"),
+    ("mit", "permission is hereby granted free of charge(?: to any person obtaining a copy)?"),
+    ("mit-0", "permission is hereby granted free of charge to any person obtaining a copy(?: [^ ]+){0,70}? furnished to do so the software is provided as is"),
+    ("mpl-1.1", "the initial developer hereby grants you a world wide royalty free non exclusive license subject to third party intellectual property claims"),
+    ("mpl-2.0", "each contributor hereby grants you a world wide royalty free non exclusive license under intellectual property rights"),
+    ("mpl-2.0", "secondary license means either the gnu general public license version 2 0 the gnu lesser general public license"),
+    ("ms-pl", "each contributor grants you a non exclusive worldwide royalty free copyright license to reproduce its contribution"),
+    ("ms-rl", "each contributor grants you a non exclusive worldwide royalty free copyright license to reproduce its contribution(?: [^ ]+){0,200}? reciprocal grants"),
+    ("mulan-2.0", "each contributor hereby grants to you a perpetual worldwide royalty free non exclusive irrevocable copyright license to reproduce use modify"),
+    ("ncsa", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software"),
+    ("odbl-1.0", "the licensor grants to you a worldwide royalty free non exclusive terminable but only under section 9 license to use the database"),
+    ("ofl-1.1", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("php-3.01", "this product includes php software freely available from"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("public-domain", "the author disclaims copyright to this source code"),
+    ("python-2.0", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("qpl-1.0", "you may copy and distribute the software in unmodified form provided that the entire package"),
+    ("sspl-1.0", "if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("upl-1.0", "permission is hereby granted to any person obtaining a copy of this software associated documentation and or data"),
+    ("wtfpl", "you just do what the [^ ]+ you want to"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("zpl-2.1", "redistribution and use in source and binary forms(?: [^ ]+){0,150}? does not give you the right to use servicemarks"),
+)
+SIGNATURES = {
+    "identifier": [(label, identifier) for label, (identifier, _, _) in LICENSES.items()],
+    "name": [(label, name) for label, (_, name, _) in LICENSES.items()] + [
+        (label, f"(?:gnu )?{name} (?:version |v ?)?{version}|(?:gnu )?{name}v{version}|(?:gnu )?{name}{version}")
+        for label, (name, version) in SHORT_NAMES.items()],
+    "link": [(label, link) for label, (_, _, link) in LICENSES.items()],
+    "sentence": SENTENCES,
+}
+# Signature forms from the strongest to the weakest: name, confidence, kind of signature and pattern around it.
 FORMS = (
-    ("tag", 1.0, "spdx license identifier {identifier}(?: only| or later)?"),
-    ("link", 0.95, "(?:https? )?(?:www )?{link}(?: html| txt| php)?"),
-    ("grant", 0.9, "(?:licensed|released|distributed|available|published|provided)(?: [^ ]+){{0,6}}? under (?:the )?(?:terms (?:and conditions )?of )?(?:the |a |an )?(?:{name})"),
-    ("notice", 0.8, "(?:subject to|see|covered by|governed by) (?:the )?(?:terms of )?(?:the )?(?:{name})"),
-    ("title", 0.7, "(?:{name})"),
+    ("tag", 1.0, "identifier", "spdx license identifier {}(?: only| or later)?"),
+    ("link", 0.95, "link", "(?:https? )?(?:www )?{}(?: html| txt| php)?"),
+    ("text", 0.95, "sentence", "{}"),
+    ("grant", 0.9, "name", "(?:licensed|released|distributed|available|published|provided)(?: [^ ]+){{0,6}}? under (?:the )?(?:terms (?:and conditions )?of )?(?:the |a |an )?(?:{})"),
+    ("short grant", 0.85, "identifier", "licensed under (?:the )?(?:terms of )?(?:the )?{}(?: only| or later)?"),
+    ("notice", 0.8, "name", "(?:subject to|see|covered by|governed by) (?:the )?(?:terms of )?(?:the )?(?:{})"),
+    ("title", 0.7, "name", "(?:{})"),
 )
 # Phrases that count as a mention of a license family wherever their words stand together.
 MENTIONS = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -101,18 +200,16 @@ def needed_words(pattern: str) -> list[frozenset[str]]:
 
     flat = re.sub(r"\[[^\]]*\][*+?]*|[^()]\?(?!:)", "\0", pattern)
     while "(" in flat:
-        flat = re.sub(r"\(\?:([^()]*)\)\??", edges, flat)
+        flat = re.sub(r"\(\?:([^()]*)\)(?:\{[^}]*\})?\??", edges, flat)
     return [frozenset(w for w in part.split(" ") if w.isalnum()) for part in flat.split("|")]
 
 
 def build_rules() -> list[tuple[str, str, int, list[frozenset[str]], re.Pattern]]:
     """All rules in order: label, form, rank of the form, needed words and pattern."""
     rules = []
-    for rank, (form, _, pattern) in enumerate(FORMS):
-        for label, (identifier, name, link) in LICENSES.items():
-            text = pattern.format(identifier=identifier, name=name, link=link)
-            rules.append((label, form, rank, needed_words(link if form == "link" else identifier if form == "tag" else name),
-                          re.compile(f"(?<![^ ]){text}(?![^ ])")))
+    for rank, (form, _, kind, pattern) in enumerate(FORMS):
+        for label, signature in SIGNATURES[kind]:
+            rules.append((label, form, rank, needed_words(signature), re.compile(f"(?<![^ ]){pattern.format(signature)}(?![^ ])")))
     return rules
 
 
@@ -201,7 +298,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", keep: list[str] | Non
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License labels of every document, with the places of plain mentions and the surest detection's confidence."""
     found = scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"), keep=["doc_id"])
-    sure = F.create_map(*[F.lit(x) for form, score, _ in FORMS for x in (form, score)], F.lit("mention"), F.lit(MENTION_SCORE))
+    sure = F.create_map(*[F.lit(x) for form, score, *_ in FORMS for x in (form, score)], F.lit("mention"), F.lit(MENTION_SCORE))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     every = F.concat("mentions", "detections")
     return found.select(

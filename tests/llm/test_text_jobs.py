@@ -252,6 +252,22 @@ def test_links_name_their_license_alone(spark):
     assert {r.label: [(d.label, d.form) for d in r.detections] for r in found} == {label: [(label, "link")] for label, _ in links}
 
 
+def test_short_names_and_license_texts(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of "
+    want = {
+        "Licensed under CC BY-NC 4.0": [("cc-by-nc-4.0", "grant")], "released under the GPLv3.": [("gpl-3.0", "grant")],
+        "see MPL 2.0": [("mpl-2.0", "notice")], "(LGPL v2.1)": [("lgpl-2.1", "title")], "Licensed under MIT": [("mit", "short grant")],
+        "Licensed under the MIT License": [("mit", "grant")], "MIT is in Massachusetts; apache 2, epl 2-0, #cc0": [],
+        "Permission is hereby granted, free of charge": [("mit", "text")], mit + "this software": [("mit", "text")],
+        mit + "the Font Software": [("ofl-1.1", "text")], bsd + "...": [("bsd-2-clause", "text")],
+        bsd + "... nor its contributors may be used to endorse or promote products derived from this software": [("bsd-3-clause", "text")],
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3": [("gpl-3.0", "text")],
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in want], "text string")).collect()
+    assert {r.text: [(d.label, d.form) for d in r.detections] for r in found} == want
+
+
 def test_rules_need_only_words_of_their_matches():
     assert all(needed for rule in license_scan.build_rules() for needed in rule[3])
     assert license_scan.needed_words("(?:the )?a(?: (?:version |v ?)?2 0)?|no ?b(?:c)? licen[cs]e d(?:e|f) g") == [{"a"}, {"g"}]
