@@ -174,7 +174,7 @@ def _verifier(out: pa.Schema, ngram: int, threshold: float, depth: int, done: in
             task = table["task"].to_numpy()
             edges = np.concatenate([[0], np.flatnonzero(np.diff(task)) + 1, [len(task)]])
             tree = (table["node"].to_numpy() >> 57).astype(int)
-            half, copies = table["half"].to_numpy(), table["copies"].to_numpy()
+            half, other, copies = (table[name].to_numpy() for name in ("half", "other", "copies"))
             flat = pc.list_flatten(table["paths"].combine_chunks())
             paths = np.frombuffer(b"".join(flat.to_pylist()), np.uint16).reshape(-1, TREES, DEPTH)
             now = _prefix_keys(paths, depth)
@@ -183,6 +183,9 @@ def _verifier(out: pa.Schema, ngram: int, threshold: float, depth: int, done: in
             texts = table["text"].combine_chunks()
             found: list[tuple[np.ndarray, ...]] = []
             for lo, hi in zip(edges[:-1], edges[1:]):
+                # Where the other block is empty, the members' own task already has their pairs.
+                if half[lo] != other[lo] and (half[lo:hi] == half[lo]).all():
+                    continue
                 data, rows = utf8(texts.slice(lo, hi - lo))
                 grams, at = _ngrams(*hash_words(data, rows, "alnum"), ngram)
                 sets = [np.unique(grams[i:j]) for i, j in zip(at[:-1], at[1:])]
@@ -222,7 +225,7 @@ def _verified(pool: DataFrame, ngram: int, threshold: float, depth: int, done: i
     placed = members.select("class_key", "node").join(nodes, "node").withColumn(
         "half", F.pmod(F.xxhash64("class_key", F.lit(1)), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("class_key", "node", "half", F.xxhash64(
+    placed = placed.select("class_key", "node", "half", "other", F.xxhash64(
         "node", F.least("half", "other"), F.greatest("half", "other")).alias("task"))
     rows = placed.join(pool.select("class_key", "copies", "paths", "text"), "class_key")
     schema = T.StructType([T.StructField("class_key", T.BinaryType()), T.StructField("links", T.LongType()),

@@ -66,6 +66,15 @@ def test_links_match_brute_force(spark, monkeypatch, block):
     assert {r.id: (r.class_id, r.n_links) for r in got} == brute_links(rows)
 
 
+def test_long_texts_link_once(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_WORDS", 100)
+    rng = random.Random(4)
+    texts = [random_text(rng, [f"w{i}" for i in range(900)], 90) for _ in range(12)]
+    rows = [(2 * i + k, f"{text} end{k}") for i, text in enumerate(texts) for k in (0, 1)]
+    got = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: (r.class_id, r.n_links) for r in got} == {i: (i - i % 2, 1) for i, _ in rows}
+
+
 def test_one_document_of_a_class_stays(spark, odd_docs):
     rows = near_copies(random.Random(2), 3)
     kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
