@@ -2,9 +2,9 @@
 
 An LSH forest of MinHash signatures proposes candidates: each of ``TREES``
 trees orders the documents by a path of ``DEPTH`` min-hashes, and documents
-that share a path prefix are neighbours.  The join starts with whole paths and
-shortens the shared prefix until the links expected to be found reach the
-target recall; every candidate is then verified on its exact n-gram set.
+that share a path prefix are neighbours.  The prefix is as long as the target
+recall allows for the weakest links, those right at the threshold; every
+candidate is then verified on its exact n-gram set.
 
 Texts with the same words are one class from the start, so copies cost one
 row.  A prefix shared by very many documents is split into blocks that meet in
@@ -150,9 +150,9 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _verifier(out: pa.Schema, ngram: int, threshold: float, depth: int, done: int | None):
-    """Exact similarities inside each block pair; ``done`` is the longer prefix whose pairs were counted before."""
-    def pairs(tree: int, now: np.ndarray, before: np.ndarray | None, half: np.ndarray, size: np.ndarray):
+def _verifier(out: pa.Schema, ngram: int, threshold: float, depth: int):
+    """Exact similarities inside each block pair."""
+    def pairs(tree: int, now: np.ndarray, half: np.ndarray, size: np.ndarray):
         one, two = (np.flatnonzero(half == half[0]), np.flatnonzero(half != half[0]))
         two = two if len(two) else one
         new = now[one, tree][:, None] == now[two, tree][None, :]
@@ -161,8 +161,6 @@ def _verifier(out: pa.Schema, ngram: int, threshold: float, depth: int, done: in
         # A pair belongs to the first tree that brings it together, so that it counts once.
         for t in range(tree):
             new &= now[one, t][:, None] != now[two, t][None, :]
-        for t in range(TREES if before is not None else 0):
-            new &= before[one, t][:, None] != before[two, t][None, :]
         x, y = np.nonzero(new)
         a, b = one[x], two[y]
         near = np.minimum(size[a], size[b]) >= threshold * np.maximum(size[a], size[b])
@@ -178,7 +176,6 @@ def _verifier(out: pa.Schema, ngram: int, threshold: float, depth: int, done: in
             flat = pc.list_flatten(table["paths"].combine_chunks())
             paths = np.frombuffer(b"".join(flat.to_pylist()), np.uint16).reshape(-1, TREES, DEPTH)
             now = _prefix_keys(paths, depth)
-            before = _prefix_keys(paths, done) if done else None
             names = table["class_key"].combine_chunks()
             texts = table["text"].combine_chunks()
             found: list[tuple[np.ndarray, ...]] = []
@@ -190,36 +187,31 @@ def _verifier(out: pa.Schema, ngram: int, threshold: float, depth: int, done: in
                 grams, at = _ngrams(*hash_words(data, rows, "alnum"), ngram)
                 sets = [np.unique(grams[i:j]) for i, j in zip(at[:-1], at[1:])]
                 size = np.array([len(s) for s in sets])
-                a, b = pairs(tree[lo], now[lo:hi], None if before is None else before[lo:hi], half[lo:hi], size)
+                a, b = pairs(tree[lo], now[lo:hi], half[lo:hi], size)
                 if not len(a):
                     continue
                 both = _shared_counts(sets, a, b)
                 alike = both / (size[a] + size[b] - both)
-                a, b, alike = a[alike >= threshold], b[alike >= threshold], alike[alike >= threshold]
+                a, b = a[alike >= threshold], b[alike >= threshold]
                 if not len(a):
                     continue
                 own = copies[lo:hi]
                 links = (np.bincount(a, own[b], hi - lo) + np.bincount(b, own[a], hi - lo)).astype(np.int64)
-                weakest = np.full(hi - lo, 2.0)
-                np.minimum.at(weakest, a, alike)
-                np.minimum.at(weakest, b, alike)
                 hit = np.flatnonzero(links)
-                found.append((hit + lo, links[hit], _roots(hi - lo, a, b)[hit] + lo, weakest[hit]))
+                found.append((hit + lo, links[hit], _roots(hi - lo, a, b)[hit] + lo))
             if found:
-                row, links, root, weakest = map(np.concatenate, zip(*found))
+                row, links, root = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(row)), pa.array(links), names.take(pa.array(root)), pa.array(weakest)], schema=out)
+                    [names.take(pa.array(row)), pa.array(links), names.take(pa.array(root))], schema=out)
     return verify
 
 
-def _verified(pool: DataFrame, ngram: int, threshold: float, depth: int, done: int | None) -> DataFrame:
-    """Links of the candidate classes that share a prefix of ``depth``, without those already found at ``done``."""
+def _verified(pool: DataFrame, ngram: int, threshold: float, depth: int) -> DataFrame:
+    """Links of the candidate classes that share a prefix of ``depth``."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
     members = _members(pool, depth)
     nodes = _nodes(members)
-    if done:
-        nodes = nodes.join(_nodes(_members(pool, done)).select("members", "print"), ["members", "print"], "left_anti")
     blocks = F.greatest(F.ceil(F.col("members") / BLOCK_ROWS), F.ceil(F.col("words") / BLOCK_WORDS)).cast("int")
     nodes = nodes.select("node", blocks.alias("blocks"))
     placed = members.select("class_key", "node").join(nodes, "node").withColumn(
@@ -229,9 +221,9 @@ def _verified(pool: DataFrame, ngram: int, threshold: float, depth: int, done: i
         "node", F.least("half", "other"), F.greatest("half", "other")).alias("task"))
     rows = placed.join(pool.select("class_key", "copies", "paths", "text"), "class_key")
     schema = T.StructType([T.StructField("class_key", T.BinaryType()), T.StructField("links", T.LongType()),
-                           T.StructField("root", T.BinaryType()), T.StructField("weakest", T.DoubleType())])
+                           T.StructField("root", T.BinaryType())])
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(
-        _verifier(to_arrow_schema(schema), ngram, threshold, depth, done), schema)
+        _verifier(to_arrow_schema(schema), ngram, threshold, depth), schema)
 
 
 def found_share(similarity: np.ndarray, depth: int) -> np.ndarray:
@@ -239,11 +231,6 @@ def found_share(similarity: np.ndarray, depth: int) -> np.ndarray:
     return 1 - (1 - np.asarray(similarity, float) ** depth) ** TREES
 
 
-def _expected_recall(levels: dict[float, float], depth: int) -> float:
-    s, n = np.array(list(levels)), np.array(list(levels.values()))
-    return float((n * found_share(s, depth)).sum() / n.sum())
-
-
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5,
                    threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
     """Class and number of links of every document.
@@ -253,6 +240,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     digits and characters beyond ASCII, with A-Z taken as a-z.  A text of
     fewer words has one run of all its words; null texts and texts without
     words have no links.  A class holds all documents connected by links.
+    ``recall`` is the least chance to find a link, whatever its similarity.
 
     Returns one row per row of ``docs``: id, text_key (MD5 of the text),
     class_id and class_text (id and text_key of the class's first document by
@@ -267,33 +255,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.count("*").alias("copies"), F.min(F.struct("id", "text_key")).alias("first"))
     paths = signed.where("n_words > 0").select("class_key", "n_words", "paths").dropDuplicates(["class_key"])
 
-    # Texts are fetched once, for the classes that could have a link at the shortest prefix the target can ask for.
-    shortest = max([d for d in range(1, DEPTH + 1) if found_share(threshold, d) >= recall] or [1])
-    members = _members(paths, shortest)
+    # A longer prefix would miss links at the threshold, however many stronger ones it finds.
+    depth = max([d for d in range(1, DEPTH + 1) if found_share(threshold, d) >= recall] or [1])
+    members = _members(paths, depth)
     crowded = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
     chosen = members.join(crowded, "node", "left_semi").select("class_key").distinct()
     pool = chosen.join(classes, "class_key").join(paths, "class_key").select("class_key", "copies", "n_words", "paths", "first")
     match = F.col("first.id").eqNullSafe(F.col("id")) & (F.col("first.text_key") == F.col("text_key"))
     pool = cut_lineage(pool.join(texts, match).select("class_key", "copies", "n_words", "paths", "text").dropDuplicates(["class_key"]))
 
-    depth, done, levels, rounds = DEPTH, None, {}, []
-    while True:
-        links = cut_lineage(_verified(pool, ngram, threshold, depth, done))
-        rounds.append(links)
-        # The weakest link of each document tells how similar the links still missing may be.
-        seen = links.groupBy("class_key").agg(F.min("weakest").alias("s")).groupBy(F.floor(F.col("s") * 100).alias("s")).count()
-        for level, n in seen.collect():
-            s = max(level / 100, threshold)
-            levels[s] = levels.get(s, 0) + n / float(found_share(s, depth))
-        evidence = levels or {threshold: 1.0}
-        if depth <= shortest or _expected_recall(evidence, depth) >= recall:
-            break
-        done = depth
-        depth = max([d for d in range(shortest, depth) if _expected_recall(evidence, d) >= recall] or [shortest])
-
-    links = rounds[0]
-    for more in rounds[1:]:
-        links = links.unionByName(more)
+    links = cut_lineage(_verified(pool, ngram, threshold, depth))
     counts = links.groupBy("class_key").agg(F.sum("links").alias("links"))
     edges = links.select(F.col("class_key").alias("a"), F.col("root").alias("b"))
     groups = connected_components(counts.select(F.col("class_key").alias("id")), edges, []).withColumnRenamed("id", "class_key")

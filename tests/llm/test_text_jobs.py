@@ -75,6 +75,19 @@ def test_long_texts_link_once(spark, monkeypatch):
     assert {r.id: (r.class_id, r.n_links) for r in got} == {i: (i - i % 2, 1) for i, _ in rows}
 
 
+def test_close_copies_do_not_hide_weak_links(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(5000)]
+    copied = random_text(rng, words, 60)
+    rows = [(i, f"{copied} only{i}") for i in range(1700)]
+    for i in range(80):
+        # 80 of 100 runs of five words are shared, just enough for a link.
+        shared = random_text(rng, words, 84)
+        rows += [(10_000 + 2 * i + k, f"{shared} {random_text(rng, words, 10)}") for k in (0, 1)]
+    got = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id >= 10_000, r.n_links) for r in got} == {(False, 1699), (True, 1)}
+
+
 def test_one_document_of_a_class_stays(spark, odd_docs):
     rows = near_copies(random.Random(2), 3)
     kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
