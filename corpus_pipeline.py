@@ -27,9 +27,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language; documents without a language get the recognised one."""
-    judged = identify_languages(docs, docs).where(F.col("lang_pred") != UNKNOWN)
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop texts without letters; documents without a language get the recognised one.
+
+    Where no document has a language, there is nothing to learn from and all languages stay null.
+    """
+    recognised = F.col("lang_pred") != UNKNOWN
+    judged = identify_languages(docs, docs).where(recognised | F.col("text").rlike(r"\p{L}"))
+    return judged.withColumn("lang", F.coalesce("lang", F.when(recognised, F.col("lang_pred")))).select(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

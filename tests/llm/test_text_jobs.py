@@ -315,6 +315,16 @@ def test_page_verdicts_match_reference_sql(spark, data_dir):
         con.execute(url_filter.PAGE_VERDICTS_SQL).fetchall(), key=str)
 
 
+def test_unlabelled_documents_stay(spark, odd_docs):
+    import corpus_pipeline
+
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, docs, "").select("text", "lang").collect()
+    want = [r.text for r in docs.collect() if any(map(str.isalpha, r.text or ""))]
+    assert sorted(r.text for r in kept) == sorted(want) and len(want) > 8
+    assert all(r.lang is None for r in kept)
+
+
 def test_pipeline_stages(spark, odd_docs, data_dir):
     import corpus_pipeline
 
