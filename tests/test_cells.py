@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import T0, cell_rows, grid_row, square
+from raw_tables import T0, cell_rows, grid_row, square
 from rillflow.operators.channel import isotonic_nonincreasing_l1
 from rillflow.plans import areas, terrain
 

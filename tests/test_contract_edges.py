@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from conftest import T0, cell_rows, cell_square, grid_row
+from raw_tables import T0, cell_rows, cell_square, grid_row
 from rillflow.operators import pfafstetter
 from rillflow.operators.components import connected_components
 from rillflow.plans import areas, lookup, terrain

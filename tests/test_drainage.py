@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from conftest import CELL, LAT0, T0, cell_rows, grid_row
+from raw_tables import CELL, LAT0, T0, cell_rows, grid_row
 from rillflow.plans import drainage, flood
 from test_network import H, W, Graph
 from test_surface import random_dirs

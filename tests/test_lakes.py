@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import T0, cell_rows, cell_square, grid_row
+from raw_tables import T0, cell_rows, cell_square, grid_row
 from rillflow.plans import lakes, terrain
 
 W = H = 7

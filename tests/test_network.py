@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from conftest import cell_rows, grid_row
+from raw_tables import cell_rows, grid_row
 from rillflow.plans import terrain
 from test_surface import POW2, brute_accumulation, random_dirs
 

@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from conftest import cell_rows, grid_row
+from raw_tables import cell_rows, grid_row
 from rillflow.operators.surface import d8_directions
 from rillflow.plans import surface, terrain
 
