@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .bpe import byte_symbols, take_runs
 from .text import row_slices, utf8
-from .word_parts import joined, number_parts
+from .word_parts import encode_parts, number_parts
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,32 +86,44 @@ def _runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 class _Aligned:
     """Tokens, groups and links of the distinct parts of some texts."""
 
     def __init__(self, parts: list[str], vocabularies):
         a, a_bytes, b, b_bytes = vocabularies
+        self.a, self.at_a = encode_parts(lambda some: [e.ids for e in a.encode_batch_fast(some, add_special_tokens=False)], parts)
         # Every part begins with a space, which the piece tokenizer adds itself.
-        found_a = [e.ids for e in a.encode_batch_fast(parts, add_special_tokens=False)]
-        found_b = b.encode([p[1:] for p in parts], num_threads=1)
-        raw = [p.encode() for p in parts]
-        self.whole = np.array([b"".join(map(a_bytes.__getitem__, x)) == r == b"".join(map(b_bytes.__getitem__, y))
-                               for x, y, r in zip(found_a, found_b, raw)], bool)
-        keep = self.whole.tolist()
-        self.a, self.at_a = joined([x if k else [] for x, k in zip(found_a, keep)])
-        self.b, self.at_b = joined([y if k else [] for y, k in zip(found_b, keep)])
+        self.b, self.at_b = encode_parts(lambda some: b.encode([p[1:] for p in some], num_threads=1), parts)
+        self.whole = np.ones(len(parts), bool)
+        spelled = "".join(parts).encode()
+        if not b"".join(map(a_bytes.__getitem__, self.a.tolist())) == spelled == b"".join(map(b_bytes.__getitem__, self.b.tolist())):
+            self._drop_unspelled(parts, a_bytes, b_bytes)
         ends_a = np.cumsum(np.array([len(t) for t in a_bytes])[self.a])
         ends_b = np.cumsum(np.array([len(t) for t in b_bytes])[self.b])
         cut_a, cut_b = common_ends(ends_a, ends_b)
         self.groups = np.searchsorted(cut_a, self.at_a, side="right")
         self.groups[0] = 0
         # The two tokens over each stretch between neighbouring ends of either side are linked.
-        every = np.union1d(ends_a, ends_b)
+        every = _distinct(np.concatenate([ends_a, ends_b]))
         self.links = (self.a[np.searchsorted(ends_a, every)] << 32) | self.b[np.searchsorted(ends_b, every)]
         last = np.append(0, ends_a)[self.at_a]
         self.at_links = np.searchsorted(every, last, side="right")
         self._spell(cut_a, cut_b)
 
+    def _drop_unspelled(self, parts: list[str], a_bytes: list[bytes], b_bytes: list[bytes]) -> None:
+        """Take the tokens from parts that they do not spell byte for byte."""
+        for i, part in enumerate(parts):
+            tokens = self.a[self.at_a[i]:self.at_a[i + 1]].tolist(), self.b[self.at_b[i]:self.at_b[i + 1]].tolist()
+            self.whole[i] = b"".join(map(a_bytes.__getitem__, tokens[0])) == part.encode() == b"".join(map(b_bytes.__getitem__, tokens[1]))
+        keep = np.flatnonzero(self.whole)
+        self.a, self.b = take_runs(self.a, self.at_a, keep)[0], take_runs(self.b, self.at_b, keep)[0]
+        self.at_a, self.at_b = (np.concatenate([[0], np.cumsum(np.diff(at) * self.whole)]) for at in (self.at_a, self.at_b))
+
     def _spell(self, cut_a: np.ndarray, cut_b: np.ndarray) -> None:
         """Each part's groups as text, like ``a1,a2|b1;``."""
         group_a = np.searchsorted(cut_a, np.arange(len(self.a)), side="right")
@@ -158,9 +170,10 @@ def _block(name: str, keys: list, words: np.ndarray, at: np.ndarray, known: _Ali
         counts = np.array([np.bincount(doc, n[words], len(keys)) for n in of_part]).astype(np.int64)
         spelled = list(map(known.text.__getitem__, words.tolist()))
         texts = ["".join(spelled[lo:hi])[:-1] for lo, hi in zip(at[:-1].tolist(), at[1:].tolist())]
-        distinct, number = np.unique(known.links, return_inverse=True)
+        distinct = _distinct(known.links)
+        number = np.searchsorted(distinct, known.links)
         links, _ = take_runs(number, known.at_links, words)
-        once = np.unique(np.repeat(np.arange(len(keys)), counts[3]) * len(distinct) + links)
+        once = _distinct(np.repeat(np.arange(len(keys)), counts[3]) * len(distinct) + links)
         shared = np.bincount(once % max(len(distinct), 1), minlength=len(distinct))
         pairs = [{"a": p >> 32, "b": p & 0xFFFFFFFF, "n": n} for p, n in zip(distinct.tolist(), shared.tolist())]
     docs = [{"key": k, "n_a": a, "n_b": b, "n_groups": g, "n_links": n, "groups": hashlib.sha256(t.encode()).hexdigest() if t else ""}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir, cut_lineage
 from .bpe import take_runs
 from .text import row_slices, utf8
-from .word_parts import joined, number_parts
+from .word_parts import encode_parts, number_parts
 
 SLICE_BYTES = 8 << 20
 SIZES = np.array([0, 1, 2, 4])
@@ -58,7 +58,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int | None = None
             texts = batch.column(1)
             for lo, hi in row_slices(utf8(texts)[1], SLICE_BYTES):
                 parts, words, at = number_parts(texts.slice(lo, hi - lo).to_pylist())
-                ids, offsets = joined([e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+                ids, offsets = encode_parts(lambda some: [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)], parts)
                 # The end id is one more part, put behind the last part of every document.
                 ids, offsets = np.append(ids, end), np.append(offsets, len(ids) + len(end))
                 words, at = np.insert(words, at[1:], len(parts)), at + np.arange(len(at))
