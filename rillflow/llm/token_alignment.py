@@ -151,16 +151,18 @@ def _align(byte_level, pieces, schema: pa.Schema):
                 texts = [" " + t if t else "" for t in batch.column(1).slice(lo, hi - lo).to_pylist()]
                 parts, words, at = number_parts(texts)
                 known = _Aligned(parts, vocabularies) if parts else None
-                yield pa.RecordBatch.from_pylist([_block(f"{TaskContext.get().partitionId()}-{made}", batch.column(0).slice(lo, hi - lo).to_pylist(), words, at, known)], schema)
+                docs, links, pairs = _block(batch.column(0).slice(lo, hi - lo).to_pylist(), words, at, known)
+                yield pa.RecordBatch.from_arrays([pa.array([f"{TaskContext.get().partitionId()}-{made}"]), pa.array([docs], schema.field("docs").type),
+                                                  pa.array([links], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), pairs)], schema=schema)
                 made += 1
     return align
 
 
-def _block(name: str, keys: list, words: np.ndarray, at: np.ndarray, known: _Aligned | None) -> dict:
-    """One row for some documents: their counts, their links, and the links' distinct pairs with the number of documents."""
+def _block(keys: list, words: np.ndarray, at: np.ndarray, known: _Aligned | None) -> tuple[list[dict], bytes, pa.Array]:
+    """For some documents: their counts, their links, and the links' distinct pairs with the number of documents."""
     doc = _runs(words, at)
     if known is None:
-        counts, texts, links, pairs = np.zeros((4, len(keys)), np.int64), [""] * len(keys), np.zeros(0, np.int64), []
+        counts, texts, links, distinct, shared = np.zeros((4, len(keys)), np.int64), [""] * len(keys), *np.zeros((3, 0), np.int64)
     else:
         broken = np.bincount(doc, ~known.whole[words], len(keys)) > 0
         fine = ~broken[doc]
@@ -175,10 +177,10 @@ def _block(name: str, keys: list, words: np.ndarray, at: np.ndarray, known: _Ali
         links, _ = take_runs(number, known.at_links, words)
         once = _distinct(np.repeat(np.arange(len(keys)), counts[3]) * len(distinct) + links)
         shared = np.bincount(once % max(len(distinct), 1), minlength=len(distinct))
-        pairs = [{"a": p >> 32, "b": p & 0xFFFFFFFF, "n": n} for p, n in zip(distinct.tolist(), shared.tolist())]
     docs = [{"key": k, "n_a": a, "n_b": b, "n_groups": g, "n_links": n, "groups": hashlib.sha256(t.encode()).hexdigest() if t else ""}
             for k, t, (a, b, g, n) in zip(keys, texts, counts.T.tolist())]
-    return {"block": name, "docs": docs, "links": links.astype("<u4").tobytes(), "pairs": pairs}
+    numbers = [pa.array(n.astype(np.int32)) for n in (distinct >> 32, distinct & 0xFFFFFFFF, shared)]
+    return docs, links.astype("<u4").tobytes(), pa.StructArray.from_arrays(numbers, ["a", "b", "n"])
 
 
 def _score(schema: list[str], key_type: str):

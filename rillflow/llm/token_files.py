@@ -26,7 +26,8 @@ from .text import row_slices, utf8
 from .word_parts import encode_parts, number_parts
 
 SLICE_BYTES = 8 << 20
-SIZES = np.array([0, 1, 2, 4])
+SIZES = np.array([0, 1, 2, 4], np.uint8)
+HAS_BYTE = np.arange(4) < SIZES[:, None]
 # The four sizes that each control byte stands for.
 SIZES_OF = SIZES[np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3]
 
@@ -36,8 +37,9 @@ def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, end_id: int | None = None, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of whole texts by the tokenizers library, as little-endian unsigned 32-bit integers.
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int | None = None, key_col: str = "doc_id", text_col: str = "text",
+                     id_bytes: int = 4) -> DataFrame:
+    """Token ids of whole texts by the tokenizers library, as little-endian unsigned integers of ``id_bytes`` (2 or 4).
 
     ``vocabulary`` is the path of a byte-level BPE file, read by the Spark
     driver; no special tokens are added, but their strings in a text become
@@ -63,18 +65,18 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int | None = None
                 ids, offsets = np.append(ids, end), np.append(offsets, len(ids) + len(end))
                 words, at = np.insert(words, at[1:], len(parts)), at + np.arange(len(at))
                 tokens, starts = take_runs(ids, offsets, words)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), _binary(tokens.astype("<u4"), starts[at] * 4)], [key_col, "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), _binary(tokens.astype(f"<u{id_bytes}"), starts[at] * id_bytes)], [key_col, "ids"])
 
     kind = docs.schema[key_col].dataType.simpleString()
     return docs.select(key_col, text_col).mapInArrow(encode, f"`{key_col}` {kind}, ids binary")
 
 
-def count_ids(tokens: DataFrame) -> DataFrame:
+def count_ids(tokens: DataFrame, id_bytes: int = 4) -> DataFrame:
     """How often each token id occurs in ``ids``: columns id and n."""
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(utf8(batch.column(0))[0].view("<u4"), minlength=len(total))
+            found = np.bincount(utf8(batch.column(0))[0].view(f"<u{id_bytes}"), minlength=len(total))
             found[:len(total)] += total
             total = found
         seen = np.flatnonzero(total)
@@ -91,9 +93,8 @@ def pack(ranks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     padded = np.zeros(quads[-1] * 4, np.uint32)
     padded[np.arange(len(ranks)) + np.repeat(quads[:-1] * 4 - offsets[:-1], size)] = ranks
     code = (padded > 0).astype(np.uint8) + (padded > 0xFF) + (padded > 0xFFFF)
-    control = (code.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    wanted = np.arange(4) < SIZES[code][:, None]
-    data = padded.astype("<u4").view(np.uint8).reshape(-1, 4)[wanted]
+    control = code[::4] | code[1::4] << 2 | code[2::4] << 4 | code[3::4] << 6
+    data = padded.astype("<u4").view(np.uint8)[HAS_BYTE[code].ravel()]
     ends = np.concatenate([[0], np.cumsum(SIZES_OF.sum(1)[control])])
     return control, quads, data, ends[quads]
 
@@ -101,24 +102,26 @@ def pack(ranks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def unpack(control: np.ndarray, quads: np.ndarray, data: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The ranks of all documents, one after the other; ``size`` is their number in each document."""
     width = SIZES_OF[control].ravel()
-    start = np.cumsum(width) - width
+    start = np.cumsum(width, dtype=np.int64) - width
     padded = np.zeros(len(width), np.uint32)
+    has = np.flatnonzero(width)
     for byte in range(4):
-        has = np.flatnonzero(width > byte)
         padded[has] |= data[start[has] + byte].astype(np.uint32) << np.uint32(8 * byte)
+        has = has[width[has] > byte + 1]
     before = np.cumsum(size) - size
     return padded[np.arange(int(size.sum())) + np.repeat(quads[:-1] * 4 - before, size)]
 
 
-def write_token_files(tokens: DataFrame, path: str, key_col: str = "doc_id") -> None:
+def write_token_files(tokens: DataFrame, path: str, key_col: str = "doc_id", id_bytes: int = 4) -> None:
     """Write the ids of all documents under ``path``, in ascending order of ``key_col`` (null first).
 
     ``tokens`` is read more than once, so it should be a stored table.  Rows
-    with equal keys go by a hash of their ids.
+    with equal keys go by a hash of their ids.  ``id_bytes`` is the width of
+    the ids in ``tokens``.
     """
     spark = tokens.sparkSession
     # One row per id of the vocabulary, whatever the size of the corpus.
-    by_rank = count_ids(tokens).orderBy(F.desc("n"), "id").toPandas()
+    by_rank = count_ids(tokens, id_bytes).orderBy(F.desc("n"), "id").toPandas()
     ids = by_rank["id"].to_numpy(np.int64)
     spark.createDataFrame([(rank, int(i)) for rank, i in enumerate(ids)], "rank int, id long").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(int(ids.max()) + 1 if len(ids) else 1, np.uint32)
@@ -132,8 +135,8 @@ def write_token_files(tokens: DataFrame, path: str, key_col: str = "doc_id") ->
             for lo, hi in row_slices(utf8(batch.column("ids"))[1], SLICE_BYTES):
                 rows = batch.slice(lo, hi - lo)
                 raw, offsets = utf8(rows.column("ids"))
-                control, quads, data, ends = pack(shared.value[raw.view("<u4")], offsets // 4)
-                start, done = done + offsets // 4, done + int(offsets[-1]) // 4
+                control, quads, data, ends = pack(shared.value[raw.view(f"<u{id_bytes}")], offsets // id_bytes)
+                start, done = done + offsets // id_bytes, done + int(offsets[-1]) // id_bytes
                 yield pa.RecordBatch.from_arrays([rows.column(key_col), rows.column("part"), pa.array(start[:-1]), pa.array(np.diff(start)),
                                                   _binary(control, quads), _binary(data, ends)], names)
 
@@ -177,5 +180,6 @@ def stored_documents(spark: SparkSession, folder: str, vocabulary: str | None =
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     path = f"{checkpoint_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
-    write_token_files(cut_lineage(encode_documents(docs, vocabulary, end_id)), path)
+    # The vocabulary has fewer ids than two bytes can tell apart.
+    write_token_files(cut_lineage(encode_documents(docs, vocabulary, end_id, id_bytes=2)), path, id_bytes=2)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
