@@ -3,12 +3,13 @@ Strahler order, inland sinks and trace start points."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import codes
 from ..functions.grid import in_grid
 from ..session import cut_lineage
-from . import jump
+from . import jump, paths
 from .cells import flow_steps, neighbour_pairs
 
 
@@ -23,15 +24,13 @@ def flow_graph(cells: DataFrame) -> DataFrame:
     ``down`` is the down cell's id when it is a counted cell of the grid,
     else NULL (the path ends).  ``step`` is the step length to it (0 at ends).
     """
-    counted = counted_cells(cells)
-    steps = flow_steps(counted).where(in_grid(F.col("down_x"), F.col("down_y"), F.col("gw"), F.col("gh"))).select(
-        "grid_id", "cell", (F.col("down_y") * F.col("gw") + F.col("down_x")).alias("down"), "step_len"
-    )
-    targets = counted.select("grid_id", F.col("cell").alias("down"))
-    linked = steps.join(targets, ["grid_id", "down"], "left_semi")
-    g = counted.select("grid_id", "cell", "x", "y", "gw").join(linked, ["grid_id", "cell"], "left")
-    return g.select("grid_id", "cell", "x", "y", "gw", "down",
-                    F.when(F.col("down").isNotNull(), F.col("step_len")).otherwise(F.lit(0.0)).alias("step"))
+    counted = counted_cells(cells).select("grid_id", "cell", "x", "y", "gw", "gh", "dir")
+    tx, ty = F.col("x") + codes.code_dx(F.col("dir")), F.col("y") + codes.code_dy(F.col("dir"))
+    ahead = counted.withColumn("onto", F.when(in_grid(tx, ty, F.col("gw"), F.col("gh")), ty * F.col("gw") + tx))
+    there = counted.select("grid_id", F.col("cell").alias("onto"), F.lit(True).alias("there"))
+    joined = ahead.join(there, ["grid_id", "onto"], "left")
+    return joined.select("grid_id", "cell", "x", "y", "gw", F.when(F.col("there"), F.col("onto")).alias("down"),
+                         F.when(F.col("there"), codes.step_length(F.col("dir"))).otherwise(F.lit(0.0)).alias("step"))
 
 
 def _xy(df: DataFrame, graph: DataFrame) -> DataFrame:
@@ -43,8 +42,22 @@ def flow_accumulation(graph: DataFrame) -> DataFrame:
 
     Columns: grid_id, cell, x, y, acc.
     """
-    acc = jump.upstream_totals(graph.withColumn("one", F.lit(1.0)), {"acc": "one"})
-    return _xy(acc.select("grid_id", "cell", F.col("acc").cast("long").alias("acc")), graph)
+    return paths.upstream_totals(graph.withColumn("one", F.lit(1.0)), {"acc": "one"}).withColumn("acc", F.col("acc").cast("long"))
+
+
+def edge_checked_accumulation(graph: DataFrame) -> DataFrame:
+    """Upstream cell counts, NULL wherever water may also come from beyond the data.
+
+    An edge cell lacks one of its eight neighbours among the counted cells.
+    Its count, and those of all cells its path passes, cannot be trusted.
+    Columns: grid_id, cell, x, y, acc.
+    """
+    near = F.count("*").over(Window.partitionBy("grid_id", "y").orderBy("x").rangeBetween(-1, 1))
+    across = graph.select("grid_id", "cell", "x", "y", "down", near.alias("near"))
+    around = F.sum("near").over(Window.partitionBy("grid_id", "x").orderBy("y").rangeBetween(-1, 1))
+    marked = across.select("grid_id", "cell", "x", "y", "down", F.lit(1.0).alias("one"), (around < 9).cast("double").alias("edge"))
+    found = paths.upstream_totals(marked, {"acc": "one", "edges": "edge"})
+    return found.select("grid_id", "cell", "x", "y", F.when(F.col("edges") == 0, F.col("acc")).cast("long").alias("acc"))
 
 
 def drainage_basins(graph: DataFrame) -> DataFrame:
@@ -53,17 +66,11 @@ def drainage_basins(graph: DataFrame) -> DataFrame:
     Columns: grid_id, cell, x, y, outlet, outlet_x, outlet_y, basin_cells.
     """
     ends = graph.withColumn("is_end", F.col("down").isNull())
-    hit = jump.first_marked(ends, "is_end").withColumnRenamed("hit", "outlet")
-    sizes = hit.where(F.col("outlet").isNotNull()).groupBy("grid_id", "outlet").agg(
-        F.count(F.lit(1)).alias("basin_cells"))
-    g = hit.join(graph.select("grid_id", "cell", "x", "y", "gw"), ["grid_id", "cell"]).join(
-        sizes, ["grid_id", "outlet"], "left")
-    return g.select(
-        "grid_id", "cell", "x", "y", "outlet",
-        (F.col("outlet") % F.col("gw")).alias("outlet_x"),
-        F.floor(F.col("outlet") / F.col("gw")).cast("long").alias("outlet_y"),
-        "basin_cells",
-    )
+    hit = cut_lineage(paths.first_marked(ends, "is_end").select("grid_id", "cell", "x", "y", F.col("hit").alias("outlet")))
+    outlets = ends.where("is_end").select("grid_id", F.col("cell").alias("outlet"), F.col("x").alias("outlet_x"), F.col("y").alias("outlet_y"))
+    sizes = hit.where(F.col("outlet").isNotNull()).groupBy("grid_id", "outlet").agg(F.count(F.lit(1)).alias("basin_cells"))
+    return hit.join(sizes.join(outlets, ["grid_id", "outlet"]), ["grid_id", "outlet"], "left").select(
+        "grid_id", "cell", "x", "y", "outlet", "outlet_x", "outlet_y", "basin_cells")
 
 
 def strahler_order(graph: DataFrame, valid: DataFrame) -> DataFrame:
@@ -71,10 +78,12 @@ def strahler_order(graph: DataFrame, valid: DataFrame) -> DataFrame:
 
     Order k+1 holds every cell at or below a cell with two inflows of order
     >= k.  Each order is one downstream closure run on the cells of the
-    previous order only, which shrink quickly with k.
+    previous order only, which shrink quickly with k.  Cells with x and y are
+    followed tile by tile, other nodes by jumping.
     """
+    on_grid = "x" in graph.columns
     sub = graph.join(valid.select("grid_id", "cell"), ["grid_id", "cell"], "left_semi").select(
-        "grid_id", "cell", "down")
+        "grid_id", "cell", "down", *(["x", "y"] if on_grid else []))
     order = cut_lineage(sub.select("grid_id", "cell", F.lit(1).alias("strahler")))
     k = 1
     while True:
@@ -84,7 +93,7 @@ def strahler_order(graph: DataFrame, valid: DataFrame) -> DataFrame:
         if marks.limit(1).count() == 0:
             break
         g = sub.join(marks, ["grid_id", "cell"], "left").withColumn("m", F.coalesce("m", F.lit(0.0)))
-        reach = jump.upstream_totals(g, {"r": "m"}).where(F.col("r") > 0).select("grid_id", "cell")
+        reach = (paths if on_grid else jump).upstream_totals(g, {"r": "m"}).where(F.col("r") > 0).select("grid_id", "cell")
         reach = cut_lineage(reach)
         k += 1
         order = cut_lineage(order.join(reach.withColumn("hit", F.lit(True)), ["grid_id", "cell"], "left").select(
@@ -101,7 +110,7 @@ def grid_network(graph: DataFrame, with_strahler: bool = True) -> DataFrame:
     Columns: grid_id, cell, x, y, plen, tlen, strahler.
     """
     g = graph.withColumn("one", F.lit(1.0))
-    tot = jump.upstream_totals(g, {"acc": "one", "tw": "step"}, longest="step")
+    tot = paths.upstream_totals(g, {"acc": "one", "tw": "step"}, longest="step")
     tot = cut_lineage(tot.join(graph.select("grid_id", "cell", "step"), ["grid_id", "cell"]).select(
         "grid_id", "cell", "acc", "plen", (F.col("tw") - F.col("step")).alias("tlen")))
     out = tot

@@ -32,13 +32,15 @@ def _live_count(df: DataFrame, cond) -> int:
     return df.where(cond).count()
 
 
-def upstream_totals(graph: DataFrame, sums: dict[str, str], longest: str | None = None) -> DataFrame:
+def upstream_totals(graph: DataFrame, sums: dict[str, str], longest: str | None = None,
+                    longest_start: str | None = None) -> DataFrame:
     """For every cell, totals over all cells whose path reaches it (itself included).
 
     ``sums`` maps an output name to a weight column of ``graph``; the output
     is the sum of that weight over the cell's upstream set.  With
     ``longest`` (a step-length column), ``plen`` is also returned: the
-    longest upstream path length in step units.  Cells on or below a cycle
+    longest upstream path length in step units, which begins at
+    ``longest_start`` (default 0) in every cell.  Cells on or below a cycle
     get NULL everywhere.
 
     Doubling invariant after round k: ``ptr`` is the cell 2**k steps down
@@ -50,7 +52,7 @@ def upstream_totals(graph: DataFrame, sums: dict[str, str], longest: str | None
     cols = [F.col(w).cast("double").alias(n) for n, w in sums.items()]
     extra = []
     if longest is not None:
-        extra = [F.lit(0.0).alias("plen"), F.col(longest).cast("double").alias("dist")]
+        extra = [(F.col(longest_start) if longest_start else F.lit(0.0)).alias("plen"), F.col(longest).cast("double").alias("dist")]
     s = graph.select(*KEY, F.col("down").alias("ptr"), *cols, *extra)
     s = cut_lineage(s.repartition(*KEY))
     prev = None
@@ -86,20 +88,22 @@ def upstream_totals(graph: DataFrame, sums: dict[str, str], longest: str | None
     return s.select(*res)
 
 
-def first_marked(graph: DataFrame, marked: str, length: str | None = None) -> DataFrame:
+def first_marked(graph: DataFrame, marked: str, length: str | None = None, found: str | None = None) -> DataFrame:
     """For every cell, the first cell on its path (itself first) with ``marked`` true.
 
     Returns (grid_id, cell, hit) with ``hit`` NULL when the path ends or
     cycles without meeting a marked cell.  With ``length`` (a step-length
-    column), ``distance`` is the length of the path to ``hit``.
+    column), ``distance`` is the length of the path to ``hit``.  Where a marked
+    row stands for a longer path, ``found`` names the column with its hit, and
+    its ``length`` counts too.
     """
     m = F.col(marked)
     far = lambda *cols: list(cols) if length else []
     s = graph.select(
         *KEY,
-        F.when(m, F.col("cell")).alias("hit"),
+        F.when(m, F.col(found or "cell")).alias("hit"),
         F.when(~m, F.col("down")).alias("ptr"),
-        *far(F.when(m, 0.0).otherwise(F.col(length or marked).cast("double")).alias("dist")),
+        *far(F.when(m & F.lit(found is None), 0.0).otherwise(F.col(length or marked).cast("double")).alias("dist")),
     )
     s = cut_lineage(s.repartition(*KEY))
     prev = None

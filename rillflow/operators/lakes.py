@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.grid import grid_defs, in_grid
 from ..session import cut_lineage, release
-from . import jump
+from . import jump, paths
 from .cells import flow_steps, neighbour_pairs
 from .components import connected_components
 from .spatial import rasterize
@@ -142,11 +142,11 @@ def inflow_cells(outline: DataFrame, acc: DataFrame, graph: DataFrame, water: Da
     direct = o.where("direct").select("grid_id", "lake", "x", "y", "cell")
     # Paths through land: steps into water end the path.
     land = g.join(water.select("grid_id", "cell"), ["grid_id", "cell"], "left_anti").select(
-        "grid_id", "cell", F.when(F.col("down_water").isNull(), F.col("down")).alias("down"))
+        "grid_id", "cell", "x", "y", F.when(F.col("down_water").isNull(), F.col("down")).alias("down"))
     marks = direct.select("grid_id", "cell").distinct().withColumn("m", F.lit(True))
     lg = land.join(marks, ["grid_id", "cell"], "left").withColumn("m", F.coalesce("m", F.lit(False)))
     # A non-direct cell is never marked itself, so its first hit lies downstream.
-    hit = jump.first_marked(lg, "m")
+    hit = paths.first_marked(lg, "m").select("grid_id", "cell", "hit")
     ind = o.where(~F.col("direct")).join(hit, ["grid_id", "cell"]).join(
         direct.select("grid_id", "lake", F.col("cell").alias("hit")), ["grid_id", "lake", "hit"], "left_semi")
     return direct.withColumn("kind", F.lit("direct")).unionByName(
@@ -201,9 +201,9 @@ def hillslopes(graph: DataFrame, water: DataFrame, inflow_ids: DataFrame) -> Dat
         "grid_id", "cell", "x", "y", F.when(F.col("dw").isNull(), F.col("down")).alias("down"))
     lg = land.join(inflow_ids.withColumn("m", F.lit(True)), ["grid_id", "cell"], "left").withColumn(
         "m", F.coalesce("m", F.lit(False)))
-    hit = jump.first_marked(lg, "m").where(F.col("hit").isNotNull())
+    hit = paths.first_marked(lg, "m").where(F.col("hit").isNotNull())
     ids = inflow_ids.select("grid_id", F.col("cell").alias("hit"), "hillslope_id")
-    return hit.join(ids, ["grid_id", "hit"]).join(land.select("grid_id", "cell", "x", "y"), ["grid_id", "cell"]).select(
+    return hit.join(ids, ["grid_id", "hit"]).select(
         "grid_id", "cell", "x", "y", "hillslope_id")
 
 
