@@ -43,18 +43,19 @@ def coords_to_geom(coords: Column) -> Column:
 
 
 def explode_edges(df: DataFrame, geom: str = "geom", keep: list[str] | None = None) -> DataFrame:
-    """One row per ring edge: keep..., poly_no, x1, y1, x2, y2.
+    """One row per ring edge: keep..., poly_no, ring_no, x1, y1, x2, y2.
 
     The closing edge from the last vertex back to the first is always added;
     for rings that are already closed it has zero length and never counts.
     """
     keep = keep or []
     polys = df.select(*keep, F.posexplode(geom).alias("poly_no", "poly"))
-    rings = polys.select(*keep, "poly_no", F.explode("poly").alias("ring")).where(F.size("ring") >= 2)
+    rings = polys.select(*keep, "poly_no", F.posexplode("poly").alias("ring_no", "ring")).where(F.size("ring") >= 2)
     n = F.size("ring")
     edges = rings.select(
         *keep,
         "poly_no",
+        "ring_no",
         F.explode(
             F.transform(
                 F.sequence(F.lit(0), n - 1),
@@ -67,4 +68,4 @@ def explode_edges(df: DataFrame, geom: str = "geom", keep: list[str] | None = No
             )
         ).alias("e"),
     )
-    return edges.select(*keep, "poly_no", "e.x1", "e.y1", "e.x2", "e.y2")
+    return edges.select(*keep, "poly_no", "ring_no", "e.x1", "e.y1", "e.x2", "e.y2")

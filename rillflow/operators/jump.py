@@ -131,3 +131,17 @@ def first_marked(graph: DataFrame, marked: str, length: str | None = None, found
     else:
         raise CycleLimitError("pointer jumping did not settle within the round limit")
     return s.select(*KEY, "hit", *far(F.when(F.col("hit").isNotNull(), F.col("dist")).alias("distance")))
+
+
+def circles(graph: DataFrame) -> DataFrame:
+    """Nodes that lie on a circle, with the smallest node of their circle: grid_id, cell, first."""
+    ends = first_marked(graph.withColumn("ends", F.col("down").isNull()), "ends")
+    lost = ends.where(F.col("hit").isNull()).select(*KEY)
+    s = cut_lineage(graph.join(lost, KEY, "left_semi").select(*KEY, F.col("down").alias("ptr"), F.col("cell").alias("first")))
+    # After as many steps as there are nodes, every pointer has been around its circle and stays on it.
+    for _ in range(s.count().bit_length()):
+        ahead = s.select("grid_id", F.col("cell").alias("ptr"), F.col("ptr").alias("further"), F.col("first").alias("seen"))
+        old, s = s, cut_lineage(s.join(ahead, ["grid_id", "ptr"]).select(*KEY, F.col("further").alias("ptr"), F.least("first", "seen").alias("first")))
+        release(s.sparkSession, old)
+    around = s.select("grid_id", F.col("ptr").alias("cell")).distinct()
+    return s.join(around, KEY, "left_semi").select(*KEY, "first")

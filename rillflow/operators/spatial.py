@@ -1,87 +1,90 @@
-"""Spatial joins without a spatial library: bucket equi-joins plus exact tests.
+"""Spatial joins without a spatial library: key equi-joins plus exact tests.
 
 Catalyst cannot derive spatial join keys, so every spatial join here first
-maps both sides onto a regular bucket grid (an equi-join key), then applies
-the exact planar predicate.  No join is a cartesian product.
+maps both sides onto squares of a quadtree (an equi-join key), then applies
+the exact planar predicate.  A box lies on squares about as large as itself,
+so a continent and a pond in one table have at most four keys each.  Polygons
+meet grids as spans of cells in a row, never as lists of cells.  No join is a
+cartesian product.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geometry import explode_edges
+from ..session import cut_lineage
 
+# Squares of depth d have sides of 2^-d degrees: from half the globe to far below a millimetre.
+DEPTHS = (-9, 30)
+# Cells and spans of a row meet in pieces of this many columns.
+SPAN_PIECE = 256
 
-def _bucket_range(lo, hi, size):
-    return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
 
+def _depth(box: Column) -> Column:
+    """Depth of the squares that a box of this size is laid on."""
+    side = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"], F.lit(2.0 ** -DEPTHS[1]))
+    return F.greatest(F.floor(-F.log2(side)), F.lit(DEPTHS[0])).cast("int")
 
-def bbox_pairs(left: DataFrame, right: DataFrame, lbox: str, rbox: str, size: float) -> DataFrame:
-    """Pairs of rows whose bounding boxes intersect, edges included.
 
-    Both sides are exploded onto square buckets of ``size`` degrees and
-    equi-joined on the bucket.  A pair is kept only in the bucket holding the
-    lower-left corner of the intersection, so no distinct is needed.
-    """
+def _squares(df: DataFrame, box: str, depths: Column, prefix: str) -> DataFrame:
+    """One row for every square of the given depths that the box touches."""
+    b, scale = F.col(box), F.pow(F.lit(2.0), F.col(f"{prefix}d"))
+    side = lambda lo, hi: F.explode(F.sequence(F.floor(lo * scale), F.floor(hi * scale)))
+    found = df.withColumn(f"{prefix}d", F.explode(depths))
+    return found.withColumn(f"{prefix}x", side(b["xmin"], b["xmax"])).withColumn(f"{prefix}y", side(b["ymin"], b["ymax"]))
 
-    def cover(df, box, prefix):
-        b = F.col(box)
-        return df.withColumn(
-            f"{prefix}_bx", F.explode(_bucket_range(b["xmin"], b["xmax"], size))
-        ).withColumn(f"{prefix}_by", F.explode(_bucket_range(b["ymin"], b["ymax"], size)))
 
-    lc = cover(left, lbox, "_l")
-    rc = cover(right, rbox, "_r")
-    lb, rb = F.col(lbox), F.col(rbox)
-    joined = lc.join(rc, (F.col("_l_bx") == F.col("_r_bx")) & (F.col("_l_by") == F.col("_r_by")))
-    overlap = (lb["xmin"] <= rb["xmax"]) & (rb["xmin"] <= lb["xmax"]) & (lb["ymin"] <= rb["ymax"]) & (
-        rb["ymin"] <= lb["ymax"]
-    )
-    corner_x = F.greatest(lb["xmin"], rb["xmin"])
-    corner_y = F.greatest(lb["ymin"], rb["ymin"])
-    owner = (F.floor(corner_x / size) == F.col("_l_bx")) & (F.floor(corner_y / size) == F.col("_l_by"))
-    return joined.where(overlap & owner).drop("_l_bx", "_l_by", "_r_bx", "_r_by")
+def _depths_of(df: DataFrame, box: str) -> Column:
+    """The depths in use, of which there are at most a few dozen whatever the table's size."""
+    found = sorted(r[0] for r in df.select(_depth(F.col(box))).distinct().collect() if r[0] is not None)
+    return F.array(*[F.lit(d) for d in found]) if found else F.array().cast("array<int>")
 
 
-def typical_extent(df: DataFrame, box: str = "bbox", floor: float = 1e-4) -> float:
-    """Median of the larger bbox side: a bucket size matched to the polygons.
+def bbox_pairs(left: DataFrame, right: DataFrame, lbox: str, rbox: str) -> DataFrame:
+    """Pairs of rows whose bounding boxes intersect, edges included.
 
-    One scalar statistic computed on the executors; nothing but the number
-    reaches the driver.
+    The smaller box of a pair is looked up on the squares of the larger one.  A
+    pair is kept only in the square holding the lower-left corner of the
+    intersection, so no distinct is needed.
     """
-    b = F.col(box)
-    v = df.agg(F.percentile_approx(F.greatest(b["xmax"] - b["xmin"], b["ymax"] - b["ymin"]), 0.5)).first()[0]
-    if v is None or not math.isfinite(v) or v <= 0:
-        return 1.0
-    return max(float(v), floor)
+    lb, rb = F.col(lbox), F.col(rbox)
+    overlap = (lb["xmin"] <= rb["xmax"]) & (rb["xmin"] <= lb["xmax"]) & (lb["ymin"] <= rb["ymax"]) & (rb["ymin"] <= lb["ymax"])
+    scale = F.pow(F.lit(2.0), F.col("_ld"))
+    owner = (F.floor(F.greatest(lb["xmin"], rb["xmin"]) * scale) == F.col("_lx")) & (
+        F.floor(F.greatest(lb["ymin"], rb["ymin"]) * scale) == F.col("_ly"))
+    same = (F.col("_ld") == F.col("_rd")) & (F.col("_lx") == F.col("_rx")) & (F.col("_ly") == F.col("_ry"))
+
+    def met(ldepths: Column, rdepths: Column) -> DataFrame:
+        joined = _squares(left, lbox, ldepths, "_l").join(_squares(right, rbox, rdepths, "_r"), same)
+        return joined.where(overlap & owner).drop("_ld", "_lx", "_ly", "_rd", "_rx", "_ry")
+
+    larger_right = met(F.filter(_depths_of(right, rbox), lambda d: d <= _depth(lb)), F.array(_depth(rb)))
+    larger_left = met(F.array(_depth(lb)), F.filter(_depths_of(left, lbox), lambda d: d < _depth(rb)))
+    return larger_right.unionByName(larger_left)
 
 
 def points_in_polygons(points: DataFrame, polys: DataFrame, point_key: list[str], poly_key: list[str],
-                       size: float | None = None, edges_count: bool = True) -> DataFrame:
+                       edges_count: bool = True) -> DataFrame:
     """All (point, polygon feature) pairs where the point is inside or, with ``edges_count``, on the boundary.
 
     ``points`` has point_key + lon, lat; ``polys`` has poly_key + geom, bbox.
-    Containment is even-odd over all rings of a polygon (holes excluded),
-    with every edge (outer or hole) counting as inside.  Candidates come from
-    a bucket join on the polygon bbox; the exact test joins each candidate
-    only with the polygon edges of the candidate's latitude slab.
+    With ``edges_count`` a point is in a polygon when it is inside or on the
+    outer ring and not strictly inside any hole; otherwise it must lie off
+    all edges and inside by the even-odd rule over all rings.  Candidates come
+    from a join of bounding boxes; the exact test joins each candidate only
+    with the edges in its own slab of the polygon's height.
     """
-    if size is None:
-        size = typical_extent(polys)
-    slab = size / 8.0
-    pts = points.select(*point_key, "lon", "lat").withColumn(
-        "pbox", F.struct(F.col("lon").alias("xmin"), F.col("lat").alias("ymin"), F.col("lon").alias("xmax"),
-                         F.col("lat").alias("ymax"))
-    )
-    cands = bbox_pairs(pts, polys.select(*poly_key, "bbox"), "pbox", "bbox", size).select(
-        *point_key, *poly_key, "lon", "lat", F.floor(F.col("lat") / slab).cast("long").alias("slab")
-    )
-    edges = explode_edges(polys, "geom", poly_key).withColumn(
-        "slab", F.explode(_bucket_range(F.least("y1", "y2"), F.greatest("y1", "y2"), slab))
-    )
+    box = F.col("bbox")
+    polys = cut_lineage(polys.select(*poly_key, "geom", "bbox", F.greatest(F.ceil(F.sqrt(F.size(F.flatten(F.flatten("geom"))))), F.lit(1)).alias("slabs")))
+    slab_of = lambda y: F.when(box["ymax"] > box["ymin"], F.floor((y - box["ymin"]) / (box["ymax"] - box["ymin"]) * F.col("slabs"))).otherwise(F.lit(0))
+    pts = points.select(*point_key, "lon", "lat", F.struct(F.col("lon").alias("xmin"), F.col("lat").alias("ymin"), F.col("lon").alias("xmax"),
+                                                           F.col("lat").alias("ymax")).alias("pbox"))
+    cands = bbox_pairs(pts, polys.select(*poly_key, "bbox", "slabs"), "pbox", "bbox").select(
+        *point_key, *poly_key, "lon", "lat", slab_of(F.col("lat")).alias("slab"))
+    edges = explode_edges(polys, "geom", [*poly_key, "bbox", "slabs"]).withColumn(
+        "slab", F.explode(F.sequence(slab_of(F.least("y1", "y2")), slab_of(F.greatest("y1", "y2"))))).drop("bbox", "slabs")
     j = cands.join(edges, poly_key + ["slab"])
     px, py = F.col("lon"), F.col("lat")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
@@ -92,24 +95,37 @@ def points_in_polygons(points: DataFrame, polys: DataFrame, point_key: list[str]
     )
     straddles = (y1 > py) != (y2 > py)
     crosses = straddles & (px < x1 + (py - y1) * (x2 - x1) / F.when(straddles, y2 - y1))
-    per_poly = j.groupBy(*point_key, *poly_key, "poly_no").agg(
-        F.bool_or(on_edge).alias("touch"), F.count(F.when(crosses, 1)).alias("n")
-    )
-    odd = F.col("n") % 2 == 1
-    inside = per_poly.where(F.col("touch") | odd if edges_count else ~F.col("touch") & odd)
+    rings = j.groupBy(*point_key, *poly_key, "poly_no", "ring_no").agg(
+        F.bool_or(on_edge).alias("touch"), (F.count(F.when(crosses, 1)) % 2 == 1).alias("odd"))
+    outer, touch, odd = F.col("ring_no") == 0, F.col("touch"), F.col("odd")
+    if edges_count:
+        found = F.bool_or(outer & (touch | odd)) & ~F.bool_or(~outer & odd & ~touch)
+    else:
+        found = ~F.bool_or(touch) & (F.count_if(odd) % 2 == 1)
+    inside = rings.groupBy(*point_key, *poly_key, "poly_no").agg(found.alias("inside")).where("inside")
     return inside.select(*point_key, *poly_key).distinct()
 
 
-def rasterize(features: DataFrame, grids: DataFrame, key: list[str], size: float | None = None) -> DataFrame:
-    """Cells of each grid whose centre lies strictly inside a feature polygon.
+def _merged(spans: Column) -> Column:
+    """Sorted spans with those that overlap or touch made one."""
+    def add(done, span):
+        last = F.element_at(done, -1)
+        return F.when(span["x0"] <= last["x1"] + 1, F.concat(
+            F.slice(done, 1, F.size(done) - 1), F.array(F.struct(last["x0"].alias("x0"), F.greatest(last["x1"], span["x1"]).alias("x1"))))).otherwise(
+            F.concat(done, F.array(span)))
+    return F.when(F.size(spans) == 1, spans).otherwise(F.aggregate(F.slice(spans, 2, F.size(spans)), F.slice(spans, 1, 1), add))
+
+
+def row_spans(features: DataFrame, grids: DataFrame, key: list[str]) -> DataFrame:
+    """Runs of cells in a grid row whose centres lie strictly inside a feature: grid_id, y, x0, x1, key...
 
     ``features`` has key + geom + bbox; ``grids`` has grid_id, gw, gh,
     transform (north-up: t2 = t4 = 0).  Scanline fill: every polygon edge is
     exploded onto the cell rows whose centre line it crosses (half-open in
-    y), the crossings of a (feature, polygon, row) are sorted and paired into
-    spans, and spans expand to cells.  Work is proportional to the edges and
-    the covered cells, never to whole grids.  Features that share a key but
-    differ in shape are filled on their own.  Returns grid_id, x, y, key...
+    y), and the sorted crossings of a (feature, polygon, row) are paired.
+    Work is proportional to the edges' rows, never to cells.  Features that
+    share a key but differ in shape are filled on their own; spans of one key
+    never overlap.
     """
     named, key = key, [*key, "shape_key"]
     features = features.withColumn("shape_key", F.xxhash64("geom")).dropDuplicates(key)
@@ -122,10 +138,7 @@ def rasterize(features: DataFrame, grids: DataFrame, key: list[str], size: float
             F.greatest(F.col("transform")[3], F.col("transform")[3] + F.col("gh") * F.col("transform")[5]).alias("ymax"),
         ),
     )
-    if size is None:
-        size = typical_extent(g, "gbox")
-    pairs = bbox_pairs(features.select(*key, "bbox"), g, "bbox", "gbox", size).select(*key, "grid_id", "gw", "gh",
-                                                                                       "transform")
+    pairs = bbox_pairs(features.select(*key, "bbox"), g, "bbox", "gbox").select(*key, "grid_id", "gw", "gh", "transform")
     edges = explode_edges(features, "geom", key).join(pairs, key)
     t = F.col("transform")
     fx1 = (F.col("x1") - t[0]) / t[1]
@@ -151,5 +164,31 @@ def rasterize(features: DataFrame, grids: DataFrame, key: list[str], size: float
     )
     x_lo = F.greatest(F.floor(F.col("s.a") - 0.5) + 1, F.lit(0)).cast("long")
     x_hi = F.least(F.ceil(F.col("s.b") - 0.5) - 1, F.col("gw") - 1).cast("long")
-    cells = spans.where(x_lo <= x_hi).select(*key, "grid_id", "y", F.explode(F.sequence(x_lo, x_hi)).alias("x"))
-    return cells.select("grid_id", "x", "y", *named).distinct()
+    rows = spans.where(x_lo <= x_hi).groupBy("grid_id", "y", *named).agg(
+        F.array_sort(F.collect_list(F.struct(x_lo.alias("x0"), x_hi.alias("x1")))).alias("spans"))
+    return rows.select("grid_id", "y", *named, F.inline(_merged(F.col("spans"))))
+
+
+def rasterize(features: DataFrame, grids: DataFrame, key: list[str]) -> DataFrame:
+    """Cells of each grid whose centre lies strictly inside a feature polygon: grid_id, x, y, key... (see ``row_spans``)."""
+    return row_spans(features, grids, key).select("grid_id", F.explode(F.sequence("x0", "x1")).alias("x"), "y", *key)
+
+
+def _pieces(lo: Column, hi: Column) -> Column:
+    return F.explode(F.sequence(F.floor(lo / SPAN_PIECE), F.floor(hi / SPAN_PIECE)))
+
+
+def cells_in_spans(cells: DataFrame, spans: DataFrame) -> DataFrame:
+    """Cells that lie in a span, once for each, with the span's other columns."""
+    near = spans.withColumn("piece", _pieces(F.col("x0"), F.col("x1")))
+    return cells.withColumn("piece", F.floor(F.col("x") / SPAN_PIECE)).join(near, ["grid_id", "y", "piece"]).where(
+        F.col("x").between(F.col("x0"), F.col("x1"))).drop("piece", "x0", "x1")
+
+
+def shared_spans(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The common part of every two spans that overlap: grid_id, y, x0, x1 and the other columns of both."""
+    other = right.withColumnsRenamed({"x0": "_x0", "x1": "_x1"}).withColumn("piece", _pieces(F.col("_x0"), F.col("_x1")))
+    joined = left.withColumn("piece", _pieces(F.col("x0"), F.col("x1"))).join(other, ["grid_id", "y", "piece"])
+    joined = joined.withColumns({"x0": F.greatest("x0", "_x0"), "x1": F.least("x1", "_x1")})
+    # Spans may meet in several pieces; the one where their common part begins counts.
+    return joined.where((F.col("x0") <= F.col("x1")) & (F.floor(F.col("x0") / SPAN_PIECE) == F.col("piece"))).drop("piece", "_x0", "_x1")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.grid import corner_lat, corner_lon, in_grid
-from ..operators.spatial import bbox_pairs, rasterize, typical_extent
+from ..operators.spatial import bbox_pairs, cells_in_spans, row_spans, shared_spans
 from ..sources import lakes as lake_src
 from .workspace import Workspace
 
@@ -18,16 +18,20 @@ LAKE_AREA_BY_LEVEL = {1: 1000000.0, 2: 1000000.0, 3: 1000000.0, 4: 1000.0, 5: 25
 TILE = 256
 
 
+def basin_spans(ws: Workspace, level: int) -> DataFrame:
+    """Runs of cells in a row that lie in a basin of ``level``: grid_id, y, x0, x1, level, basin_id."""
+    return row_spans(ws.basins(level), ws.grid_defs, ["level", "basin_id"])
+
+
 def basin_cells(ws: Workspace, level: int) -> DataFrame:
     """Grid cells (present or not) whose centre lies inside a basin of ``level``:
     grid_id, x, y, level, basin_id."""
-    return rasterize(ws.basins(level), ws.grid_defs, ["level", "basin_id"])
+    return basin_spans(ws, level).select("grid_id", F.explode(F.sequence("x0", "x1")).alias("x"), "y", "level", "basin_id")
 
 
 def clipped(ws: Workspace, level: int) -> DataFrame:
     """Current cells inside each basin: level, basin_id, grid_id, x, y, cell, dem."""
-    bc = basin_cells(ws, level)
-    return bc.join(ws.cells.select("grid_id", "x", "y", "cell", "dem"), ["grid_id", "x", "y"])
+    return cells_in_spans(ws.cells.select("grid_id", "x", "y", "cell", "dem"), basin_spans(ws, level))
 
 
 def clip_raster(spark: SparkSession, folder: str, level: int = 7) -> DataFrame:
@@ -73,7 +77,7 @@ def scan_layers(spark: SparkSession, folder: str, level: int = 7) -> DataFrame:
         F.least(t[0], t[0] + F.col("gw") * t[1]).alias("xmin"), F.least(t[3], t[3] + F.col("gh") * t[5]).alias("ymin"),
         F.greatest(t[0], t[0] + F.col("gw") * t[1]).alias("xmax"),
         F.greatest(t[3], t[3] + F.col("gh") * t[5]).alias("ymax")))
-    pairs = bbox_pairs(b, g, "bbox", "gbox", typical_extent(g, "gbox"))
+    pairs = bbox_pairs(b, g, "bbox", "gbox")
     bx = F.col("bbox")
     x_lo = F.greatest(F.floor((bx["xmin"] - t[0]) / t[1]) - 1, F.lit(0))
     x_hi = F.least(F.floor((bx["xmax"] - t[0]) / t[1]) + 1, F.col("gw") - 1)
@@ -120,7 +124,7 @@ def snap_extent(spark: SparkSession, folder: str) -> DataFrame:
         F.least(t[0], t[0] + F.col("gw") * t[1]).alias("xmin"), F.least(t[3], t[3] + F.col("gh") * t[5]).alias("ymin"),
         F.greatest(t[0], t[0] + F.col("gw") * t[1]).alias("xmax"),
         F.greatest(t[3], t[3] + F.col("gh") * t[5]).alias("ymax")))
-    pairs = bbox_pairs(lk, g, "bbox", "gbox", typical_extent(g, "gbox"))
+    pairs = bbox_pairs(lk, g, "bbox", "gbox")
     agg = pairs.groupBy("grid_id").agg(
         F.first("transform").alias("transform"),
         F.min("bbox.xmin").alias("xmin"), F.max("bbox.xmax").alias("xmax"),
@@ -148,9 +152,8 @@ def erase_by_mask(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_parts(ws: Workspace, level: int, area: float | None) -> DataFrame:
     """Per (basin, lake): lake cells whose centre is inside the basin, with the lake's latest area."""
-    cover = ws.lake_cover(area).select("grid_id", "x", "y", "lake_id")
-    inside = cover.join(basin_cells(ws, level), ["grid_id", "x", "y"])
-    parts = inside.groupBy("level", "basin_id", "lake_id").agg(F.count(F.lit(1)).alias("cells"))
+    inside = shared_spans(ws.lake_spans(area), basin_spans(ws, level))
+    parts = inside.groupBy("level", "basin_id", "lake_id").agg(F.sum(F.col("x1") - F.col("x0") + 1).alias("cells"))
     return parts.join(lake_src.latest_area(ws.lakes), "lake_id").select("level", "basin_id", "lake_id", "cells",
                                                                        "lake_area")
 
@@ -195,7 +198,7 @@ def nearest_cell_corners(spark: SparkSession, folder: str) -> DataFrame:
     span = lambda start, step, n: (F.least(*ends(start, step, n)), F.greatest(*ends(start, step, n)))
     (x0, x1), (y0, y1) = span(t[0], t[1], F.col("gw")), span(t[3], t[5], F.col("gh"))
     g = ws.grid_defs.withColumn("gbox", F.struct(x0.alias("xmin"), y0.alias("ymin"), x1.alias("xmax"), y1.alias("ymax")))
-    pairs = bbox_pairs(pts, g, "pbox", "gbox", typical_extent(g, "gbox"))
+    pairs = bbox_pairs(pts, g, "pbox", "gbox")
     x = F.floor((F.col("lon") - t[0]) / t[1] + 0.5).cast("long")
     y = F.floor((F.col("lat") - t[3]) / t[5] + 0.5).cast("long")
     near = pairs.select("batch_id", "line_no", "grid_id", x.alias("x"), y.alias("y"), "gw", "gh", "transform").where(
@@ -216,7 +219,7 @@ def point_cells(ws: Workspace) -> DataFrame:
         F.least(t[0], t[0] + F.col("gw") * t[1]).alias("xmin"), F.least(t[3], t[3] + F.col("gh") * t[5]).alias("ymin"),
         F.greatest(t[0], t[0] + F.col("gw") * t[1]).alias("xmax"),
         F.greatest(t[3], t[3] + F.col("gh") * t[5]).alias("ymax")))
-    pairs = bbox_pairs(pts, g, "pbox", "gbox", typical_extent(g, "gbox"))
+    pairs = bbox_pairs(pts, g, "pbox", "gbox")
     x = F.floor((F.col("lon") - t[0]) / t[1]).cast("long")
     y = F.floor((F.col("lat") - t[3]) / t[5]).cast("long")
     cand = pairs.select("batch_id", "line_no", "grid_id", x.alias("x"), y.alias("y"), "gw", "gh").where(

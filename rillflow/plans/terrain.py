@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.grid import centre_lat, centre_lon
 from ..operators import cells as cell_ops
 from ..operators import flow, network
 from ..sources import terrain
@@ -85,6 +86,11 @@ def flow_accumulation(spark: SparkSession, folder: str) -> DataFrame:
     return ws.acc.select("grid_id", "x", "y", "acc")
 
 
+def edge_checked_accumulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Upstream cell counts that can be trusted: NULL where water may also come from beyond the edge of the data."""
+    return flow.edge_checked_accumulation(Workspace(spark, folder).graph).select("grid_id", "x", "y", "acc")
+
+
 def extract_streams(spark: SparkSession, folder: str, threshold: float = 100) -> DataFrame:
     ws = Workspace(spark, folder)
     every = ws.cells_ck.select("grid_id", "x", "y").join(ws.acc.select("grid_id", "x", "y", "acc"), ["grid_id", "x", "y"], "left")
@@ -147,6 +153,29 @@ def stream_links(spark: SparkSession, folder: str, threshold: float = 100) -> Da
     return links.drop("head")
 
 
+def river_lines(spark: SparkSession, folder: str, threshold: float = 100) -> DataFrame:
+    """The river network as map lines: each link's points in flow order, with its length, drop and slope."""
+    ws = Workspace(spark, folder)
+    links, members = _links(ws, threshold)
+    x, y = F.col("x"), F.col("y")
+    centres = ws.cells_ck.select("grid_id", "cell", "x", "y", centre_lon(x, y).alias("lon"), centre_lat(x, y).alias("lat"), "dem")
+    return network.river_lines(links, members, centres).select(
+        "grid_id", "head_x", "head_y", "down_head_x", "down_head_y", "strahler", "length_m", "drop", "slope", "points")
+
+
+def write_river_lines(lines: DataFrame, path: str) -> None:
+    """Write river lines as GeoJSON features, one per line of text, in a folder per grid."""
+    coords = F.transform("points", lambda p: F.array(p["x"], p["y"]))
+    # A line has two positions at least; a single cell without a link below is a point.
+    alone = F.size("points") == 1
+    geometry = F.when(alone, F.to_json(F.struct(F.lit("Point").alias("type"), F.get(coords, F.lit(0)).alias("coordinates")))).otherwise(
+        F.to_json(F.struct(F.lit("LineString").alias("type"), coords.alias("coordinates"))))
+    properties = F.to_json(F.struct(*[c for c in lines.columns if c not in ("grid_id", "points")]))
+    doc = F.concat(F.lit('{"type":"Feature","geometry":'), geometry, F.lit(',"properties":'), properties, F.lit("}"))
+    lines.select("grid_id", doc.alias("doc")).repartition("grid_id").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("grid_id").text(path)
+
+
 def subbasins(spark: SparkSession, folder: str, threshold: float = 100) -> DataFrame:
     ws = Workspace(spark, folder)
     _, members = _links(ws, threshold)

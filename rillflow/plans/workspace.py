@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.grid import grid_defs
 from ..operators import flow, lakes as lake_ops
+from ..operators.spatial import row_spans
 from ..session import cut_lineage
 from ..sources import basins, lakes as lake_src, points, runs, terrain
 from ..sources import frames as frame_src
@@ -66,13 +67,14 @@ class Workspace:
     def lakes(self) -> DataFrame:
         return lake_src.distinct_lakes(self.t.lakes)
 
-    def lake_cover(self, area: float | None = None) -> DataFrame:
+    def lake_spans(self, area: float | None = None) -> DataFrame:
+        """Runs of cells in a row that lie in a lake: grid_id, y, x0, x1, lake_id."""
         lk = self.lakes if area is None else lake_src.filter_by_area(self.lakes, area)
-        return lake_ops.lake_cells(lake_src.with_bbox(lk), self.grids)
+        return row_spans(lake_src.with_bbox(lk), self.grid_defs, ["lake_id"])
 
     @cached_property
     def lake_cover_all(self) -> DataFrame:
-        return cut_lineage(self.lake_cover())
+        return cut_lineage(self.lake_spans().select("grid_id", F.explode(F.sequence("x0", "x1")).alias("x"), "y", "lake_id"))
 
     @cached_property
     def water(self) -> DataFrame:
@@ -104,10 +106,13 @@ class Workspace:
         ids = lake_ops.hillslope_ids(self.groups(slope_th), self.ranks)
         return cut_lineage(lake_ops.hillslopes(self.graph, self.water, ids))
 
+    def growth_streams(self, threshold: float) -> DataFrame:
+        """Cells that lakes may grow along, with their direction."""
+        return self.cells_ck.join(self.stream_cells(threshold).select("grid_id", "cell"), ["grid_id", "cell"], "left_semi").select(
+            "grid_id", "x", "y", "dir")
+
     def revised_water(self, threshold: float) -> DataFrame:
-        streams = self.cells_ck.join(self.stream_cells(threshold).select("grid_id", "cell"), ["grid_id", "cell"],
-                                     "left_semi")
-        return lake_ops.revise_lakes(self.water, streams)
+        return lake_ops.revise_lakes(self.water, self.growth_streams(threshold))
 
     # -- basins and points ----------------------------------------------------
     def basins(self, level: int | None) -> DataFrame:

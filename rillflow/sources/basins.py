@@ -13,6 +13,9 @@ _DOC = f"struct<type:string,properties:map<string,string>,geometry:{_GEOMETRY},f
 _POLYGON = "array<array<array<double>>>"
 _MULTI = "array<array<array<array<double>>>>"
 
+# Single values may be as long as Spark's strings; by default the reader gives up at 20 million characters.
+_STRICT = {"allowSingleQuotes": "false", "maxStringLen": str(2 ** 31 - 1)}
+
 PATH_PATTERN = r"^lv(\d+)/([^/]+)\.geojson$"
 
 
@@ -28,8 +31,9 @@ def latest_bodies(files: DataFrame) -> DataFrame:
 
 
 def _parse(body):
-    """The document's fields; NULL unless the whole body is valid JSON (the permissive reader accepts cut ones)."""
-    return F.when(F.try_parse_json(body).isNotNull(), F.from_json(body, _DOC, {"mode": "PERMISSIVE"}))
+    """The document's fields; NULL unless the whole body is valid JSON, however long it is."""
+    doc = F.from_json(body, f"{_DOC[:-1]},_corrupt_record:string>", _STRICT)
+    return F.when(doc["_corrupt_record"].isNull(), doc)
 
 
 def _geom(geometry):
@@ -146,8 +150,8 @@ def basin_properties(files: DataFrame, level: int | None = None) -> DataFrame:
     if level is not None:
         files = files.where(F.col("path").startswith(f"lv{int(level)}/"))
     latest = latest_bodies(files)
-    d = F.from_json(F.col("body"), _PROPS_DOC)
-    props = F.when(d["type"] == "FeatureCollection", d["features"][0]["properties"]).otherwise(d["properties"])
+    d = F.from_json(F.col("body"), _PROPS_DOC, _STRICT)
+    props = F.when(d["type"] == "FeatureCollection", F.get(d["features"], F.lit(0))["properties"]).otherwise(d["properties"])
     p = latest.select(
         "path",
         F.regexp_extract("path", PATH_PATTERN, 1).cast("int").alias("level"),
