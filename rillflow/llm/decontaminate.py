@@ -229,8 +229,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """Drop the documents that hold benchmark text (``options`` as in ``find_benchmark_text``)."""
-    return find_benchmark_text(docs, benchmark, text_col, **options).where(F.size("spans") == 0).select(*docs.columns)
+    """Drop the documents that hold benchmark text (``options`` as in ``find_benchmark_text``); the others keep all their columns."""
+    rows = docs.select(F.struct("*").alias("__row"), F.col(text_col).alias("text"))
+    return find_benchmark_text(rows, benchmark, keep=["__row"], **options).where(F.size("spans") == 0).select("__row.*")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ in the sample; text of the same language needs few phrases.  The phrase count,
 normalised by the sizes of text and sample, estimates the cross-entropy, and
 the language with the lowest one wins.
 
-The fit reads a sample bounded by ``SAMPLE_ROWS`` texts of ``SAMPLE_CHARS``
-characters per language; every text is judged whole.
+The fit reads a sample of ``SAMPLE_ROWS`` whole texts per language; every text
+is judged whole.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .text import row_slices, utf8
 
 SAMPLE_ROWS = 64
-SAMPLE_CHARS = 600
+SAMPLE_LONGEST = 20_000
 SEGMENT = 512
 PARSE_BYTES = 1 << 20
 UNKNOWN = "und"
@@ -144,7 +144,11 @@ def _judge(shared, out: pa.Schema):
 
 
 def sample_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> dict[str, str]:
-    """Text samples by language: the rows whose hashed ids are lowest, at most ``SAMPLE_ROWS`` each."""
+    """Whole texts by language: the rows whose hashed ids are lowest, at most ``SAMPLE_ROWS`` each.
+
+    Texts of more than ``SAMPLE_LONGEST`` characters are drawn only where a
+    language has too few others, so the sample stays small; none is cut.
+    """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(lang_col).count().collect()}
     if not counts:
@@ -152,12 +156,13 @@ def sample_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col:
     # Ids hash evenly over 2^32, so a cut by the language's row count leaves a few times the rows wanted.
     rank = F.pmod(F.xxhash64(id_col, F.lit(11)), F.lit(1 << 32))
     share = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(int(min(1.0, 4 * SAMPLE_ROWS / n) * (1 << 32))))])
-    near = rows.where(rank < share[F.col(lang_col)]).select(
-        F.col(lang_col).alias("lang"), rank.alias("rank"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+    near = rows.where(rank < share[F.col(lang_col)]).select(F.col(lang_col).alias("lang"), rank.alias("rank"), F.col(text_col).alias("text"))
+    # Many rows may share an id and so a rank; their number is bounded all the same.
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.length("text") > SAMPLE_LONGEST, "rank", "text"))
     samples: dict[str, list[str]] = {}
-    for row in sorted(near.collect(), key=lambda r: (r.rank, r.text)):
+    for row in sorted(near.withColumn("nth", nth).where(F.col("nth") <= SAMPLE_ROWS).collect(), key=lambda r: r.nth):
         samples.setdefault(row.lang, []).append(row.text)
-    return {lang: "\n".join(texts[:SAMPLE_ROWS]) for lang, texts in samples.items()}
+    return {lang: "\n".join(texts) for lang, texts in samples.items()}
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -29,10 +29,12 @@ from .text import locate_words, row_slices, utf8
 STATES = 6
 TOP = 4096
 SHAPES = 4096
-ROUNDS = 3
+# Training ends when a round raises the log-likelihood by less than this for each token.
+LEAST_GAIN = 0.005
 START_ROUNDS = 30
-START_TEXTS = 512
-START_CHARS = 1500
+# The first model learns from so many whole texts; longer ones are drawn only where others are lacking.
+START_TEXTS = 256
+START_LONGEST = 20_000
 WINDOW = 256
 CHUNK_BYTES = 6 << 20
 # A word's place in its chunk and its count travel as one number.
@@ -166,8 +168,8 @@ def _counter(shared, out: pa.Schema):
                 begin, length, row = windows(at, WINDOW)
                 use = learn[row].astype(bool)
                 if use.any():
-                    starts, moves, emissions, _ = expected_counts(seen, begin[use], length[use], *model)
-                    part = np.concatenate([emissions.T, moves, starts[None]])
+                    starts, moves, emissions, fit = expected_counts(seen, begin[use], length[use], *model)
+                    part = np.concatenate([emissions.T, moves, starts[None], np.full((1, STATES), fit)])
                     total = part if total is None else total + part
         if total is not None:
             some = np.flatnonzero(total.any(axis=1))
@@ -292,19 +294,23 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     ends = max([r["count"] for r in frequent if r.words == int(END)] or [1])
     rank = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1 << 32))
     near = texts.where(F.col("learn") & (rank < int(min(1.0, 2 * START_TEXTS / ends) * (1 << 32))))
-    sample = near.select(rank.alias("rank"), F.substring("text", 1, START_CHARS).alias("text")).orderBy("rank", "text").limit(START_TEXTS).collect()
+    sample = near.select(rank.alias("rank"), "text").orderBy(F.length("text") > START_LONGEST, "rank", "text").limit(START_TEXTS).collect()
     model = (np.full(STATES, 1 / STATES), np.full((STATES, STATES), 1 / STATES), np.tile(prior, (STATES, 1)))
     if sample:
         words, shapes, at = tokenise(*utf8(pa.array([r.text for r in sample], pa.string())))
         model = first_model(_classes(words.view(np.int64), shapes, top, place), at, prior)
     counted = T.StructType([T.StructField("slot", T.IntegerType()), *(T.StructField(f"s{k}", T.DoubleType()) for k in range(STATES))])
-    for _ in range(ROUNDS if sample else 0):
+    # Each round fits the training text better; the gain shrinks from round to round.
+    fit, gain = -np.inf, np.inf
+    while sample and gain >= LEAST_GAIN:
         shared = spark.sparkContext.broadcast((top, place, model))
         parts = chunks.select("learn", "sizes", "words", "shapes", "tokens").mapInArrow(_counter(shared, to_arrow_schema(counted)), counted)
-        sums = np.zeros((TOP + SHAPES + STATES + 1, STATES))
+        sums = np.zeros((TOP + SHAPES + STATES + 2, STATES))
         for row in parts.groupBy("slot").agg(*[F.sum(f"s{k}") for k in range(STATES)]).collect():
             sums[row[0]] = row[1:]
-        model = estimate(sums[-1], sums[-1 - STATES:-1], sums[:-1 - STATES].T, prior)
+        emissions, moves, starts, fits = np.split(sums, [TOP + SHAPES, -2, -1])
+        model = estimate(starts[0], moves, emissions.T, prior)
+        fit, gain = fits[0, 0], (fits[0, 0] - fit) / total
 
     asked = chunks.select("chunk", F.posexplode("words").alias("pos", "words"))
     found = asked.join(lexicon.where("count > 0").select("words", "count"), "words").groupBy("chunk").agg(

@@ -290,9 +290,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = link_documents(docs, id_col, text_col, **options).where(
         F.col("id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_text"))).select(
         F.col("id").alias("__id"), F.col("text_key").alias("__key")).distinct()
-    keyed = docs.withColumn("__text", F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))))
-    kept = keyed.join(first, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__key")), "left_semi")
-    return kept.dropDuplicates([id_col, "__text"]).drop("__text")
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("key"))
+    kept = keyed.join(first, F.col("id").eqNullSafe(F.col("__id")) & (F.col("key") == F.col("__key")), "left_semi")
+    return kept.dropDuplicates(["id", "key"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

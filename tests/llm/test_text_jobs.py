@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rillflow import session
 from rillflow.llm import (bpe, decontaminate, language_id, license_scan, line_rules, markov, ngram_join, preferences, sharding,
                           url_filter)
 
@@ -325,6 +326,19 @@ def test_unlabelled_documents_stay(spark, odd_docs):
     assert all(r.lang is None for r in kept)
 
 
+def test_stages_leave_own_columns_alone(spark, data_dir):
+    """Columns that stages use names of themselves pass through all of them unchanged."""
+    import corpus_pipeline
+
+    folder = str(data_dir / "sf0.001")
+    own = ("n_words", "kept", "cleaned", "score", "lang_pred", "spans", "matches", "row", "__row", "__text", "id", "words")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({c: F.concat(F.lit(c), "doc_id") for c in own})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = session.cut_lineage(stage(spark, docs, folder))
+    rows = docs.collect()
+    assert len(rows) > 50 and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in own)
+
+
 def test_pipeline_stages(spark, odd_docs, data_dir):
     import corpus_pipeline
 
