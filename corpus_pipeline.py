@@ -22,8 +22,9 @@ from rillflow.session import cut_lineage
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove bad lines, and documents that are mostly bad lines, too short or too repetitive."""
-    kept = clean_documents(docs).where("kept").withColumns({"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")})
-    return kept.select(*docs.columns)
+    kept = clean_documents(docs.select(F.struct("*").alias("row"), "text")).where("kept")
+    new = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
+    return kept.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +33,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Where no document has a language, there is nothing to learn from and all languages stay null.
     """
     recognised = F.col("lang_pred") != UNKNOWN
-    judged = identify_languages(docs, docs).where(recognised | F.col("text").rlike(r"\p{L}"))
-    return judged.withColumn("lang", F.coalesce("lang", F.when(recognised, F.col("lang_pred")))).select(*docs.columns)
+    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), docs, keep=["row"]).where(recognised | F.col("row.text").rlike(r"\p{L}"))
+    lang = F.coalesce("row.lang", F.when(recognised, F.col("lang_pred")))
+    return judged.select(*[(lang if c == "lang" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,11 @@ row-major cell ids without another join.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +22,19 @@ from ..functions.grid import grid_defs, in_grid
 
 RAW_COLUMNS = ["grid_id", "tile_x", "tile_y", "x", "y", "dem", "dir_raw", "width", "ingested_at"]
 CELL_KEY = ["grid_id", "x", "y"]
+_DECODED = [pa.string()] * 4 + [pa.int64()] * 2 + [pa.float64()]
+
+
+@dataclass
+class RasterTile:
+    """One layer's values in a rectangle of a grid: rows from (x0, y0) southward, NaN where there is no value."""
+
+    grid_id: str
+    layer: str
+    x0: int
+    y0: int
+    values: np.ndarray
+
 
 
 def _clean(value, nodata):
@@ -152,8 +170,8 @@ def quality_report(raw: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
-def raster_tiles(cells: DataFrame, tile: int = 256, nodata: float = -9999.0) -> DataFrame:
-    """Dense T*T tiles of ``dem`` in row-major order, gaps filled with nodata.
+def raster_tiles(cells: DataFrame, tile: int = 256, nodata: float = -9999.0, layer: str = "dem") -> DataFrame:
+    """Dense T*T tiles of a layer in row-major order, gaps filled with nodata.
 
     Each tile is assembled from its own cells only (one group per tile, at
     most T*T values), so the work is bounded per task whatever the grid size.
@@ -163,7 +181,7 @@ def raster_tiles(cells: DataFrame, tile: int = 256, nodata: float = -9999.0) ->
         F.floor(F.col("x") / tile).cast("int").alias("tile_x"),
         F.floor(F.col("y") / tile).cast("int").alias("tile_y"),
         ((F.col("y") % tile) * tile + (F.col("x") % tile)).cast("int").alias("pos"),
-        "dem",
+        F.col(layer).alias("dem"),
     )
     grouped = c.groupBy("grid_id", "tile_x", "tile_y").agg(
         F.sort_array(F.collect_list(F.struct("pos", "dem"))).alias("cells"),
@@ -182,3 +200,39 @@ def write_raster_tiles(tiles: DataFrame, grids: DataFrame, path: str) -> None:
     tiles.join(grid_defs(grids), "grid_id").write.mode("overwrite").option("compression", "zstd").partitionBy(
         "grid_id"
     ).parquet(path)
+
+
+def decode_tile_files(files: DataFrame, decode: Callable[[bytes], RasterTile]) -> DataFrame:
+    """Cells of binary raster files in any format: path, reason, grid_id, layer, x, y, value.
+
+    ``files`` has path and content, as Spark's ``binaryFile`` reader gives
+    them.  ``decode`` turns one file's bytes into a ``RasterTile``; a file that
+    makes it fail is one row with the reason and no cell.  A task holds one
+    file at a time.
+    """
+    layout = "path string, reason string, grid_id string, layer string, x long, y long, value double"
+    names = [part.split()[0] for part in layout.split(", ")]
+
+    def unpack(file: pa.Table) -> pa.Table:
+        path = file.column("path")[0].as_py()
+        try:
+            tile = decode(file.column("content")[0].as_py())
+            values = np.asarray(tile.values, float)
+            y, x = np.nonzero(~np.isnan(values))
+        except Exception as e:
+            return pa.table([pa.array([v], t) for v, t in zip([path, f"{type(e).__name__}: {e}", *[None] * 5], _DECODED)], names)
+        same = lambda text: pa.array([text], pa.string()).take(pa.array(np.zeros(len(x), np.int64)))
+        return pa.table([same(path), same(None), same(tile.grid_id), same(tile.layer), pa.array(x + tile.x0), pa.array(y + tile.y0), pa.array(values[y, x])], names)
+
+    return files.select("path", "content").groupBy("path").applyInArrow(unpack, layout)
+
+
+def tile_file_cells(decoded: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """One row per cell with a value in at least one layer; of files that overlap, the largest value counts."""
+    return decoded.where(F.col("reason").isNull() & F.col("layer").isin(*layers)).groupBy(*CELL_KEY).agg(
+        *[F.max(F.when(F.col("layer") == name, F.col("value"))).alias(name) for name in layers])
+
+
+def rejected_tile_files(decoded: DataFrame) -> DataFrame:
+    """Files that could not be decoded: path, reason."""
+    return decoded.where(F.col("reason").isNotNull()).select("path", "reason")
