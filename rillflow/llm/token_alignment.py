@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .bpe import byte_symbols, take_runs
 from .text import row_slices, utf8
-from .word_parts import encode_parts, number_parts
+from .word_parts import encode_parts, number_parts, one_thread
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +65,7 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _vocabularies(byte_level: str, pieces: bytes):
     """Both tokenizers, and the bytes of each of their tokens."""
+    one_thread()
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir, cut_lineage
 from .bpe import take_runs
 from .text import row_slices, utf8
-from .word_parts import encode_parts, number_parts
+from .word_parts import encode_parts, number_parts, one_thread
 
 SLICE_BYTES = 8 << 20
 SIZES = np.array([0, 1, 2, 4], np.uint8)
@@ -50,6 +50,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int | None = None
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one_thread()
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(shared.value)

@@ -7,6 +7,7 @@ Words repeat, so a batch is encoded by its distinct parts only.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Callable
@@ -14,7 +15,7 @@ from itertools import chain, count
 
 import numpy as np
 
-ENCODE_PARTS = 10_000
+ENCODE_PARTS = 4_000
 _CUT = re.compile(r"(?<=[^ ])(?= \S)")
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 
@@ -40,6 +41,11 @@ def number_parts(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     return [p[0] if type(p) is tuple else " " + p for p in number], words, offsets
 
 
+def one_thread() -> None:
+    """Keep the tokenizers library to the task's own core; must run before its first use in a process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+
 def joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of ``lists`` one after the other, and the offsets of each list."""
     offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))])
