@@ -26,7 +26,7 @@ from .bpe import byte_symbols, take_runs
 from .text import row_slices, utf8
 from .word_parts import encode_parts, number_parts, one_thread
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
