@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from rillflow.plans import areas, lookup, terrain
+from rillflow.plans.workspace import Workspace
 
 
 def plan(df) -> str:
@@ -26,6 +27,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_level_filter_is_pushed_to_the_scan(spark, data_dir):
-    p = plan(lookup.locate_points(spark, str(data_dir / "sf0.001"), 7))
+    # Point lookups store the level's basins once, so the scan shows in the plan of the basins themselves.
+    p = plan(Workspace(spark, str(data_dir / "sf0.001")).basins(7))
     scans = [line for line in p.splitlines() if "FileScan parquet" in line and "basin_files" in line]
     assert scans and all("StartsWith(path,lv7/)" in s for s in scans)
