@@ -17,12 +17,6 @@ from ..session import cut_lineage, release
 from . import jump, paths
 from .cells import flow_steps, neighbour_pairs
 from .components import connected_components
-from .spatial import rasterize
-
-
-def lake_cells(lakes: DataFrame, grids: DataFrame) -> DataFrame:
-    """(grid_id, x, y, lake_id) for every grid cell whose centre is inside a lake."""
-    return rasterize(lakes, grid_defs(grids), ["lake_id"])
 
 
 def water_cells(lake_cover: DataFrame, grids: DataFrame) -> DataFrame:

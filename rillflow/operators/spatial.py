@@ -169,11 +169,6 @@ def row_spans(features: DataFrame, grids: DataFrame, key: list[str]) -> DataFram
     return rows.select("grid_id", "y", *named, F.inline(_merged(F.col("spans"))))
 
 
-def rasterize(features: DataFrame, grids: DataFrame, key: list[str]) -> DataFrame:
-    """Cells of each grid whose centre lies strictly inside a feature polygon: grid_id, x, y, key... (see ``row_spans``)."""
-    return row_spans(features, grids, key).select("grid_id", F.explode(F.sequence("x0", "x1")).alias("x"), "y", *key)
-
-
 def _pieces(lo: Column, hi: Column) -> Column:
     return F.explode(F.sequence(F.floor(lo / SPAN_PIECE), F.floor(hi / SPAN_PIECE)))
 
