@@ -17,6 +17,7 @@ from ..session import cut_lineage, release
 from . import jump, paths
 from .cells import flow_steps, neighbour_pairs
 from .components import connected_components
+from .regions import connected_regions
 
 
 def water_cells(lake_cover: DataFrame, grids: DataFrame) -> DataFrame:
@@ -28,14 +29,8 @@ def water_cells(lake_cover: DataFrame, grids: DataFrame) -> DataFrame:
 
 def label_lakes(water: DataFrame) -> DataFrame:
     """8-connected water groups; lake = smallest cell id.  Columns: grid_id, x, y, cell, lake."""
-    # East, south-west, south and south-east cover every neighbour pair once.
-    pairs = neighbour_pairs(water, water).where(F.col("nb_order") > 4).select("grid_id", "x", "y", "nx", "ny")
-    g = water.select("grid_id", "gw").distinct()
-    edges = pairs.join(g, "grid_id").select(
-        "grid_id", (F.col("y") * F.col("gw") + F.col("x")).alias("a"), (F.col("ny") * F.col("gw") + F.col("nx")).alias("b"))
-    comp = connected_components(water.select("grid_id", F.col("cell").alias("id")), edges, ["grid_id"])
-    return water.join(comp.withColumnRenamed("id", "cell"), ["grid_id", "cell"]).select(
-        "grid_id", "x", "y", "cell", F.col("comp").alias("lake"))
+    cells = water.select("grid_id", "x", "y", "cell", F.lit(1).alias("value"))
+    return connected_regions(cells, diagonal=True).drop("value").withColumnRenamed("region", "lake")
 
 
 def lake_outline(labels: DataFrame, cells: DataFrame, grids: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def _ids(values: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
     return pa.array(values, pa.int64(), mask=values < 0 if missing is None else missing)
 
 
-def _structs(**columns: pa.Array) -> pa.Array:
+def structs(**columns: pa.Array) -> pa.Array:
     """One list holding all rows of the given columns."""
     rows = pa.StructArray.from_arrays(list(columns.values()), list(columns))
     return pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
@@ -159,9 +159,9 @@ def upstream_totals(graph: DataFrame, sums: dict[str, str], longest: str | None
         onward = np.where(loops[rim], -1, t.target[last[rim]])
         beyond = 0 if step is None else step
         return {
-            "out": _structs(target=_ids(t.target[leaving]), **{w: pa.array(s[leaving]) for w, s in zip(weights, found)},
+            "out": structs(target=_ids(t.target[leaving]), **{w: pa.array(s[leaving]) for w, s in zip(weights, found)},
                             far=pa.array(np.zeros(len(leaving)) if far is None else (far + beyond)[leaving])),
-            "rim": _structs(cell=_ids(t.cells[rim]), next=_ids(onward), dist=pa.array((length + (0 if step is None else step[last]))[rim]), loops=pa.array(loops[rim])),
+            "rim": structs(cell=_ids(t.cells[rim]), next=_ids(onward), dist=pa.array((length + (0 if step is None else step[last]))[rim]), loops=pa.array(loops[rim])),
         }
 
     sum_type = "".join(f"{w}:double," for w in weights)
@@ -222,8 +222,8 @@ def first_marked(graph: DataFrame, marked: str, length: str | None = None, tile:
         hit = np.where(stop[end] & ~loops[rim], t.cells[end], -1)
         onward = np.where(stop[end] | loops[rim], -1, t.target[end])
         return {
-            "out": _structs(target=_ids(np.unique(t.target[(t.target >= 0) & ~stop]))),
-            "rim": _structs(cell=_ids(t.cells[rim]), next=_ids(onward), found=_ids(hit), dist=pa.array(way[rim] + np.where(onward >= 0, step[end], 0.0))),
+            "out": structs(target=_ids(np.unique(t.target[(t.target >= 0) & ~stop]))),
+            "rim": structs(cell=_ids(t.cells[rim]), next=_ids(onward), found=_ids(hit), dist=pa.array(way[rim] + np.where(onward >= 0, step[end], 0.0))),
         }
 
     tiles = _tiles(graph, layers, border, "out array<struct<target:bigint>>, rim array<struct<cell:bigint,next:bigint,found:bigint,dist:double>>", tile)

@@ -20,21 +20,38 @@ from ..session import cut_lineage, release
 KEY = ["grid_id", "tx", "ty"]
 
 
-def _tile(cell, tile: int):
+def tile_of(cell, tile: int):
     return F.floor(cell / tile).cast("long")
 
 
 def halo_copies(cells: DataFrame, tile: int) -> DataFrame:
     """Border cells once per other tile that touches them, with that tile's tx and ty."""
     near = F.array_distinct(F.transform(codes.neighbour_offsets(), lambda o: F.struct(
-        _tile(F.col("x") + o["dx"], tile).alias("tx"), _tile(F.col("y") + o["dy"], tile).alias("ty"))))
-    border = (F.col("x") % tile).isin(0, tile - 1) | (F.col("y") % tile).isin(0, tile - 1)
-    copies = cells.where(border).withColumn("near", F.explode(near))
-    other = (F.col("near.tx") != _tile(F.col("x"), tile)) | (F.col("near.ty") != _tile(F.col("y"), tile))
+        tile_of(F.col("x") + o["dx"], tile).alias("tx"), tile_of(F.col("y") + o["dy"], tile).alias("ty"))))
+    copies = cells.where(on_border(tile)).withColumn("near", F.explode(near))
+    other = (F.col("near.tx") != tile_of(F.col("x"), tile)) | (F.col("near.ty") != tile_of(F.col("y"), tile))
     return copies.where(other).withColumns({"tx": F.col("near.tx"), "ty": F.col("near.ty")}).drop("near")
 
 
-def _places(rows: pd.DataFrame, tx: int, ty: int, tile: int) -> np.ndarray:
+def border_pairs(border: DataFrame, tile: int, diagonal: bool = True) -> DataFrame:
+    """Each pair of neighbouring cells that lie in different tiles, once.
+
+    ``border`` holds the border cells of all tiles (grid_id, x, y and more);
+    the second cell's columns get the prefix ``n_``.
+    """
+    later = [(1, 0), (0, 1)] + ([(-1, 1), (1, 1)] if diagonal else [])
+    steps = F.explode(F.array(*[F.struct((F.col("x") + dx).alias("n_x"), (F.col("y") + dy).alias("n_y")) for dx, dy in later]))
+    here = border.withColumn("next", steps).select("*", "next.*").drop("next")
+    here = here.where((tile_of(F.col("x"), tile) != tile_of(F.col("n_x"), tile)) | (tile_of(F.col("y"), tile) != tile_of(F.col("n_y"), tile)))
+    return here.join(border.withColumnsRenamed({c: f"n_{c}" for c in border.columns if c != "grid_id"}), ["grid_id", "n_x", "n_y"])
+
+
+def on_border(tile: int):
+    """Whether a cell touches another tile."""
+    return (F.col("x") % tile).isin(0, tile - 1) | (F.col("y") % tile).isin(0, tile - 1)
+
+
+def places(rows: pd.DataFrame, tx: int, ty: int, tile: int) -> np.ndarray:
     """Index of each row's cell in the flat array of its tile and halo."""
     return (rows["y"].to_numpy() - ty * tile + 1) * (tile + 2) + rows["x"].to_numpy() - tx * tile + 1
 
@@ -62,7 +79,7 @@ def settle(cells: DataFrame, solve: Callable[[np.ndarray, np.ndarray], dict[str,
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows.iloc[0]
         heights = np.full(side * side, np.nan)
-        heights[_places(rows, first["tx"], first["ty"], tile)] = rows["dem"].to_numpy(dtype=float)
+        heights[places(rows, first["tx"], first["ty"], tile)] = rows["dem"].to_numpy(dtype=float)
         packed = pd.DataFrame({**{k: np.array([first[k]], object) for k in KEY}, "heights": [heights.tobytes()]})
         return packed if inner_cells(heights.reshape(side, side)).any() else packed.iloc[:0]
 
@@ -72,7 +89,7 @@ def settle(cells: DataFrame, solve: Callable[[np.ndarray, np.ndarray], dict[str,
         row = tiles.iloc[0]
         heights = np.frombuffer(row["heights"]).reshape(side, side)
         known = np.full(side * side, np.inf)
-        known[_places(halo, row["tx"], row["ty"], tile)] = halo["value"].to_numpy(dtype=float)
+        known[places(halo, row["tx"], row["ty"], tile)] = halo["value"].to_numpy(dtype=float)
         found = solve(heights, known.reshape(side, side))
         wanted = inner_cells(heights)
         if border_only:
@@ -90,7 +107,7 @@ def settle(cells: DataFrame, solve: Callable[[np.ndarray, np.ndarray], dict[str,
 
     spark = cells.sparkSession
     rows = cells.select("grid_id", "x", "y", "dem")
-    own = rows.withColumns({"tx": _tile(F.col("x"), tile), "ty": _tile(F.col("y"), tile)})
+    own = rows.withColumns({"tx": tile_of(F.col("x"), tile), "ty": tile_of(F.col("y"), tile)})
     tiles = cut_lineage(own.unionByName(halo_copies(rows, tile)).groupBy(*KEY).applyInPandas(
         pack, "grid_id string, tx long, ty long, heights binary"))
     border_schema = "grid_id string, x long, y long, value double"

@@ -10,6 +10,7 @@ import random
 import pytest
 
 from raw_tables import cell_rows, grid_row
+from rillflow.operators.spill import fill_depressions
 from rillflow.operators.surface import d8_directions
 from rillflow.plans import surface, terrain
 
@@ -168,6 +169,19 @@ def test_fill_matches_brute_force_across_tiles(spark, folder, seed, tile):
     assert all(got[(x, y)] >= dem[y][x] for (x, y) in got)
 
 
+@pytest.mark.parametrize("graph_rows", [0, 40])
+def test_pools_of_a_large_grid_merge_step_by_step(spark, graph_rows):
+    # Nested bowls whose water must cross many tiles; a second, small grid is solved beside it.
+    rnd = random.Random(graph_rows)
+    bowls = {"wide": [[float(60 - 4 * min(x, y, 23 - x, 19 - y) + rnd.randint(0, 9)) for x in range(24)] for y in range(20)],
+             "small": random_dem(3, 5, 4, top=9)}
+    bowls["wide"][7][11] = None
+    rows = [(g, x, y, h) for g, dem in bowls.items() for y, line in enumerate(dem) for x, h in enumerate(line) if h is not None]
+    valid = spark.createDataFrame(rows, "grid_id string, x long, y long, dem double")
+    got = {(r["grid_id"], r["x"], r["y"]): r["filled"] for r in fill_depressions(valid, 4, graph_rows).collect()}
+    assert got == {(g, *c): level for g, dem in bowls.items() for c, level in brute_fill(dem).items()}
+
+
 def test_flats_drain_across_tiles(spark):
     # Few distinct heights make flats wider than a tile.
     dem = random_dem(8, 11, 10, top=1, gaps=0.1)
