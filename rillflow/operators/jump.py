@@ -145,3 +145,29 @@ def circles(graph: DataFrame) -> DataFrame:
         release(s.sparkSession, old)
     around = s.select("grid_id", F.col("ptr").alias("cell")).distinct()
     return s.join(around, KEY, "left_semi").select(*KEY, "first")
+
+
+def along_paths(graph: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every node on the path of each start, itself included, with the least distance to it.
+
+    ``graph``: grid_id, cell, down, dist (length of the step to ``down``).
+    ``starts``: grid_id, start, cell, distance (of ``cell`` from ``start``).
+    Pointers over 1, 2, 4, ... steps reach each node of a path once, so rounds
+    grow with the logarithm of its length.  Returns the columns of ``starts``.
+    """
+    jumps = [cut_lineage(graph.where("down IS NOT NULL").select(*KEY, "down", "dist"))]
+    live, before = jumps[0].count(), None
+    # Once only paths that run in a circle are left, their number stays; they are done after as many steps as they have nodes.
+    while live and not (live == before and 2 ** len(jumps) > live):
+        ahead = jumps[-1].select("grid_id", F.col("cell").alias("down"), F.col("down").alias("further"), F.col("dist").alias("more"))
+        jumps.append(cut_lineage(jumps[-1].join(ahead, ["grid_id", "down"]).select(
+            *KEY, F.col("further").alias("down"), (F.col("dist") + F.col("more")).alias("dist"))))
+        before, live = live, jumps[-1].count()
+    found = starts
+    for jump in reversed(jumps):
+        onward = found.join(jump, KEY).select("grid_id", "start", F.col("down").alias("cell"), (F.col("distance") + F.col("dist")).alias("distance"))
+        old, found = found, cut_lineage(found.unionByName(onward).groupBy("grid_id", "start", "cell").agg(F.min("distance").alias("distance")))
+        release(graph.sparkSession, jump)
+        if old is not starts:
+            release(graph.sparkSession, old)
+    return found

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from raw_tables import CELL, LAT0, T0, cell_rows, grid_row
+from raw_tables import CELL, LAT0, T0, cell_rows, cell_square, grid_row
 from rillflow.plans import drainage, flood
 from test_network import H, W, Graph
 from test_surface import random_dirs
@@ -15,6 +15,8 @@ from test_surface import random_dirs
 STREAM = 3
 # Basin: columns and rows it covers, ends excluded; column 4 lies in none, "3" overlaps "2".
 BASINS = {"1": (0, 4, 0, H), "2": (5, W, 0, H), "3": (5, W, 0, 3)}
+# Lake cells apart from each other, so that paths leave a lake and come back.
+LAKES = {7: [(1, 1), (3, 2), (5, 4)], 8: [(2, 3), (5, 4)]}
 
 
 def basin_file(level, basin_id, x0, x1, y0, y1):
@@ -38,11 +40,30 @@ def grid(request, folder):
     places = [(x, y) for x in range(0, W, 2) for y in range(0, H, 3)] + [(0, 0)]
     lines = ["name,lat,lon"] + [f"p,{LAT0 - (y + 0.5) * CELL},{(x + 0.5) * CELL}" for x, y in places]
     points = [{"batch_id": "b", "line_no": i, "line": t, "uploaded_at": T0} for i, t in enumerate(lines)]
-    f = folder(grids=[grid_row("g", W, H)], terrain_cells=cell_rows("g", dem=dem, dirs=dirs), query_points=points,
+    lakes = [{"lake_id": i, "lake_area": 1.0, "geom": [cell_square(*c) for c in cells], "updated_at": T0} for i, cells in LAKES.items()]
+    f = folder(grids=[grid_row("g", W, H)], terrain_cells=cell_rows("g", dem=dem, dirs=dirs), query_points=points, lakes=lakes,
                basin_files=[basin_file(7, b, *box) for b, box in BASINS.items()])
     return f, Graph(dirs, dem), places
 
 
+def test_spill_alerts(spark, grid):
+    f, g, places = grid
+    holds = {("basin", b): {(x, y) for x in range(x0, x1) for y in range(y0, y1)} for b, (x0, x1, y0, y1) in BASINS.items()}
+    holds |= {("lake", str(i)): set(cells) for i, cells in LAKES.items()}
+    want = {}
+    for i, c in enumerate(places, 1):
+        far, before = 0.0, None
+        for n in walk(g, c) if c in g.counted else []:
+            far += 0.0 if before is None else 2 ** 0.5 if before[0] != n[0] and before[1] != n[1] else 1.0
+            before = n
+            for thing, cells in holds.items():
+                if n in cells:
+                    want.setdefault((i, *thing), (*n, pytest.approx(far)))
+    rows = drainage.spill_alerts(spark, f, 7).collect()
+    assert {(r.line_no, r.kind, r.id): (r.x, r.y, r.distance) for r in rows} == want
+    assert len(rows) == len(want)
+
+
 def is_stream(g, c):
     return g.acc[c] is not None and g.acc[c] >= STREAM
 
