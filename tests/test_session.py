@@ -1,7 +1,10 @@
 """What the checkpoint helper leaves on disk."""
 
+import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rillflow.session import cut_lineage
@@ -18,3 +21,16 @@ def test_a_written_table_leaves_no_shuffle_files(spark):
     kept = cut_lineage(rows)
     assert _shuffle_bytes(spark) < before + 100_000
     assert kept.count() == 200_000
+
+
+def test_long_rows_are_written_a_few_at_a_time(spark):
+    """Rows of 4 MB, random bytes made up for the test, must not be held back until a hundred have come."""
+    def fill(batches):
+        for batch in batches:
+            for i in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array([i.as_py()]), pa.array([os.urandom(4 << 20)])], ["id", "data"])
+
+    kept = cut_lineage(spark.range(0, 20, 1, 1).mapInArrow(fill, "id long, data binary"), long_rows=True)
+    groups = sum(pq.ParquetFile(name.removeprefix("file://")).num_row_groups for name in kept.inputFiles())
+    assert groups > 2
+    assert kept.count() == 20
