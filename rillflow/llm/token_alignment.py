@@ -226,7 +226,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, key_col: str
 
     layout = _BLOCK.replace("$KEY", key_type)
     schema = to_arrow_schema(StructType.fromDDL(layout))
-    blocks = cut_lineage(docs.select(F.col(key_col).cast(key_type), text_col).mapInArrow(_align(*shared, schema), layout))
+    blocks = cut_lineage(docs.select(F.col(key_col).cast(key_type), text_col).mapInArrow(_align(*shared, schema), layout), long_rows=True)
     pairs = blocks.select("block", F.posexplode("pairs").alias("number", "pair")).select("block", "number", "pair.*")
     counts = cut_lineage(pairs.groupBy("a", "b").agg(F.sum("n").alias("total")))
     most = counts.groupBy("a").agg(F.max("total").alias("most"))
