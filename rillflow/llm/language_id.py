@@ -70,31 +70,41 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
 
 
 def fit(samples: dict[str, str]) -> dict:
-    """One transition table over all languages.
+    """One automaton over all languages, small enough to send to every task.
 
-    An entry below zero says that no phrase goes on with the symbol: a phrase
-    ends, and the bitwise complement is the state in which the next one begins.
+    Most states go on with one symbol only and keep just that and the next
+    state; they are numbered after all others.  The others have a row in a
+    table, where an entry below zero says that no phrase goes on with the
+    symbol: a phrase ends, and the bitwise complement is the state in which the
+    next one begins.
     """
     texts = {lang: letters_only(t) for lang, t in sorted(samples.items())}
     symbols = np.unique(np.frombuffer(b"".join(texts.values()), np.uint8))
     width = len(symbols) + 1
     symbol = np.zeros(256, np.int32)
     symbol[symbols] = np.arange(1, width)
-    tables, roots, size = [], [], 0
-    for text in texts.values():
-        steps = suffix_automaton(text)
-        # The last state stands for a symbol that the sample lacks: a phrase of its own.
-        table = np.full((len(steps) + 1, width), -1, np.int32)
-        for state, step in enumerate(steps):
-            for c, target in step.items():
-                table[state, symbol[c]] = target
-        table[0] = np.where(table[0] < 0, len(steps), table[0])
-        table = np.where(table < 0, ~(table[0] + size), table + size)
-        tables.append(table)
-        roots.append(size)
-        size += len(table)
-    return {"langs": list(texts), "symbol": symbol, "width": width, "roots": np.array(roots, np.int32),
-            "table": np.concatenate(tables).ravel(), "bits": np.log2([len(t) + 2 for t in texts.values()])}
+    # The last state stands for a symbol that the sample lacks: a phrase of its own.
+    automata = [[*suffix_automaton(text), {}] for text in texts.values()]
+    forks = [np.array([len(step) > 1 or state == 0 for state, step in enumerate(steps)]) for steps in automata]
+    rows = sum(int(fork.sum()) for fork in forks)
+    tables, only, onto, roots, row, lone = [], [], [], [], 0, rows
+    for steps, fork in zip(automata, forks):
+        place = np.where(fork, row + np.cumsum(fork) - 1, lone + np.cumsum(~fork) - 1).astype(np.int32)
+        single = [next(iter(steps[state].items()), (-1, 0)) for state in np.flatnonzero(~fork).tolist()]
+        seen, target = np.array(single, np.int64).reshape(-1, 2).T
+        only.append(np.where(seen < 0, -1, symbol[seen]).astype(np.int16))
+        onto.append(place[target])
+        table = np.full((int(fork.sum()), width), -1, np.int32)
+        for at, state in enumerate(np.flatnonzero(fork).tolist()):
+            for c, goes_to in steps[state].items():
+                table[at, symbol[c]] = place[goes_to]
+        table[0] = np.where(table[0] < 0, place[-1], table[0])
+        tables.append(np.where(table < 0, ~table[0], table))
+        roots.append(row)
+        row, lone = row + len(table), lone + len(single)
+    return {"langs": list(texts), "symbol": symbol, "width": width, "roots": np.array(roots, np.int32), "rows": rows,
+            "table": np.concatenate(tables).ravel(), "only": np.concatenate(only), "onto": np.concatenate(onto),
+            "bits": np.log2([len(t) + 2 for t in texts.values()])}
 
 
 def phrase_counts(texts: list[bytes], model: dict) -> np.ndarray:
@@ -115,10 +125,13 @@ def phrase_counts(texts: list[bytes], model: dict) -> np.ndarray:
     alive = np.searchsorted(-length, -np.arange(SEGMENT), side="left")
     for k in range(int(length[0]) if len(length) else 0):
         n = alive[k]
-        target = model["table"][state[:n] * np.int32(model["width"]) + data[begin[:n] + k][:, None]]
-        ended = target >> 31
-        phrases[:n] -= ended
-        state[:n] = target ^ ended
+        here, seen = state[:n], data[begin[:n] + k][:, None]
+        lone = here >= model["rows"]
+        at = np.where(lone, here - model["rows"], 0)
+        follows = lone & (model["only"][at] == seen)
+        target = model["table"][np.where(lone, model["roots"], here) * np.int32(model["width"]) + seen]
+        phrases[:n] += np.where(lone, ~follows, target < 0)
+        state[:n] = np.where(follows, model["onto"][at], target ^ (target >> 31))
     total = np.zeros((len(texts), len(model["roots"])), np.int64)
     np.add.at(total, owner[order], phrases)
     return total
