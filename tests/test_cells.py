@@ -8,6 +8,8 @@ import datetime as dt
 import pytest
 
 from raw_tables import T0, cell_rows, grid_row, square
+from rillflow.functions.codes import NEIGHBOUR_OFFSETS
+from rillflow.operators.cells import neighbour_pairs
 from rillflow.operators.channel import isotonic_nonincreasing_l1
 from rillflow.plans import areas, terrain
 
@@ -84,3 +86,13 @@ def test_lake_area_filter_is_strict(spark, folder):
 ])
 def test_bank_conditioning_fit(banks, fixed):
     assert isotonic_nonincreasing_l1([float(b) for b in banks]) == [float(v) for v in fixed]
+
+
+def test_neighbours_meet_across_squares_in_one_shuffle_of_the_cells(spark):
+    places = [(x, y) for x in (254, 255, 256, 257) for y in (255, 256) if (x, y) != (256, 256)]
+    cells = spark.createDataFrame([("g", x, y) for x, y in places], "grid_id string, x long, y long")
+    pairs = neighbour_pairs(cells.selectExpr("*", "300L AS gw", "300L AS gh"))
+    want = {(x, y, x + dx, y + dy, i + 1) for x, y in places for i, (dx, dy) in enumerate(NEIGHBOUR_OFFSETS) if (x + dx, y + dy) in places}
+    got = [(r.x, r.y, r.nx, r.ny, r.nb_order) for r in pairs.collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
