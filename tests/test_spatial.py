@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from raw_tables import CELL, LAT0, T0, grid_row, square
-from rillflow.operators import polygons, spatial
+from rillflow.operators import polygons, regions, spatial
 from rillflow.plans import areas, lookup
 from rillflow.sources import basins
 
@@ -67,7 +67,7 @@ def test_spans_join_parts_of_one_feature(spark):
 def test_holes_that_touch_at_a_corner_get_a_ring_each(spark):
     cells = [(x, y) for x in range(4) for y in range(4) if (x, y) not in ((1, 1), (2, 2))]
     layer = spark.createDataFrame([("g", x, y, y * 4 + x, 1.0) for x, y in cells], "grid_id string, x long, y long, cell long, value double")
-    full = polygons.region_labels(layer).withColumns({"gw": F.lit(4), "gh": F.lit(4), "transform": F.array(*map(F.lit, [0.0, 1.0, 0.0, 0.0, 0.0, -1.0]))})
+    full = regions.connected_regions(layer, diagonal=False).withColumns({"gw": F.lit(4), "gh": F.lit(4), "transform": F.array(*map(F.lit, [0.0, 1.0, 0.0, 0.0, 0.0, -1.0]))})
     row = polygons.polygonize(full).first()
     assert (row["holes"], len(row["geom"]), sorted(len(r) for r in row["geom"])) == (2, 3, [5, 5, 17])
 
