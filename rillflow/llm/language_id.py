@@ -27,6 +27,8 @@ SAMPLE_LONGEST = 20_000
 SEGMENT = 512
 PARSE_BYTES = 1 << 20
 UNKNOWN = "und"
+# Where the numbers of states with one way on begin until the number of all others is known.
+LONE = 1 << 30
 
 
 def letters_only(text: str) -> bytes:
@@ -69,6 +71,27 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
     return step
 
 
+def _numbered_states(text: bytes, symbol: np.ndarray, width: int, row: int, lone: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The automaton of one language as arrays: its table, and the symbol and next state of those that go on with one only.
+
+    An automaton takes hundreds of times the memory of its text, so no two
+    are held at a time.  Numbers begin at ``row`` in the table and at ``LONE``
+    plus ``lone`` for the others.
+    """
+    # The last state stands for a symbol that the sample lacks: a phrase of its own.
+    steps = [*suffix_automaton(text), {}]
+    fork = np.array([len(step) > 1 or state == 0 for state, step in enumerate(steps)])
+    place = np.where(fork, row + np.cumsum(fork) - 1, LONE + lone + np.cumsum(~fork) - 1).astype(np.int32)
+    single = np.array([next(iter(steps[state].items()), (-1, 0)) for state in np.flatnonzero(~fork).tolist()], np.int64)
+    seen, target = single.reshape(-1, 2).T
+    table = np.full((int(fork.sum()), width), -1, np.int32)
+    for at, state in enumerate(np.flatnonzero(fork).tolist()):
+        for c, goes_to in steps[state].items():
+            table[at, symbol[c]] = place[goes_to]
+    table[0] = np.where(table[0] < 0, place[-1], table[0])
+    return table, np.where(seen < 0, -1, symbol[seen]).astype(np.int16), place[target]
+
+
 def fit(samples: dict[str, str]) -> dict:
     """One automaton over all languages, small enough to send to every task.
 
@@ -83,27 +106,18 @@ def fit(samples: dict[str, str]) -> dict:
     width = len(symbols) + 1
     symbol = np.zeros(256, np.int32)
     symbol[symbols] = np.arange(1, width)
-    # The last state stands for a symbol that the sample lacks: a phrase of its own.
-    automata = [[*suffix_automaton(text), {}] for text in texts.values()]
-    forks = [np.array([len(step) > 1 or state == 0 for state, step in enumerate(steps)]) for steps in automata]
-    rows = sum(int(fork.sum()) for fork in forks)
-    tables, only, onto, roots, row, lone = [], [], [], [], 0, rows
-    for steps, fork in zip(automata, forks):
-        place = np.where(fork, row + np.cumsum(fork) - 1, lone + np.cumsum(~fork) - 1).astype(np.int32)
-        single = [next(iter(steps[state].items()), (-1, 0)) for state in np.flatnonzero(~fork).tolist()]
-        seen, target = np.array(single, np.int64).reshape(-1, 2).T
-        only.append(np.where(seen < 0, -1, symbol[seen]).astype(np.int16))
-        onto.append(place[target])
-        table = np.full((int(fork.sum()), width), -1, np.int32)
-        for at, state in enumerate(np.flatnonzero(fork).tolist()):
-            for c, goes_to in steps[state].items():
-                table[at, symbol[c]] = place[goes_to]
-        table[0] = np.where(table[0] < 0, place[-1], table[0])
-        tables.append(np.where(table < 0, ~table[0], table))
+    tables, only, onto, roots, row, lone = [], [], [], [], 0, 0
+    for text in texts.values():
+        table, seen, target = _numbered_states(text, symbol, width, row, lone)
+        tables.append(table)
+        only.append(seen)
+        onto.append(target)
         roots.append(row)
-        row, lone = row + len(table), lone + len(single)
-    return {"langs": list(texts), "symbol": symbol, "width": width, "roots": np.array(roots, np.int32), "rows": rows,
-            "table": np.concatenate(tables).ravel(), "only": np.concatenate(only), "onto": np.concatenate(onto),
+        row, lone = row + len(table), lone + len(seen)
+    number = lambda state: np.where(state >= LONE, state - LONE + row, state).astype(np.int32)
+    tables = [np.where(table < 0, ~table[0], table) for table in map(number, tables)]
+    return {"langs": list(texts), "symbol": symbol, "width": width, "roots": np.array(roots, np.int32), "rows": row,
+            "table": np.concatenate(tables).ravel(), "only": np.concatenate(only), "onto": number(np.concatenate(onto)),
             "bits": np.log2([len(t) + 2 for t in texts.values()])}
 
 

@@ -2,6 +2,7 @@
 
 import pickle
 import random
+import tracemalloc
 
 from rillflow.llm.language_id import fit, letters_only, phrase_counts
 
@@ -33,3 +34,16 @@ def test_phrases_are_counted_as_by_search():
 def test_the_model_stays_small():
     sample = _text(1, "abcdefghijklmnopqrstuvwxyzäöüßéèñ", 6000)
     assert len(pickle.dumps(fit({"one": sample}), 5)) < 100 * len(sample)
+
+
+def test_more_languages_take_little_more_memory():
+    """Only one language's automaton may be held at a time."""
+    def peak(samples):
+        tracemalloc.start()
+        fit(samples)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    samples = {str(seed): _text(seed, "abcdefgh", 3000) for seed in range(4)}
+    assert peak(samples) < 2 * peak({"0": samples["0"]})
