@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from rillflow.plans.workspace import Workspace
 from rillflow.session import cut_lineage
 
 
@@ -34,3 +35,11 @@ def test_long_rows_are_written_a_few_at_a_time(spark):
     groups = sum(pq.ParquetFile(name.removeprefix("file://")).num_row_groups for name in kept.inputFiles())
     assert groups > 2
     assert kept.count() == 20
+
+
+def test_large_tables_of_cells_are_not_broadcast(spark, tmp_path):
+    """Files of cells are small, but the driver would have to hold all the rows."""
+    Workspace(spark, str(tmp_path))
+    cells = cut_lineage(spark.range(0, 1_000_000, 1, 2).select(F.lit("g").alias("grid_id"), F.col("id").alias("cell"), (F.col("id") % 1000).alias("x")))
+    joined = cells.join(cells.select("grid_id", "cell", F.col("x").alias("other")), ["grid_id", "cell"])
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
