@@ -8,7 +8,7 @@ import random
 import pytest
 
 from raw_tables import T0, cell_rows, cell_square, grid_row
-from rillflow.operators import pfafstetter
+from rillflow.operators import jump, pfafstetter
 from rillflow.operators.components import connected_components
 from rillflow.plans import areas, lookup, terrain
 
@@ -158,3 +158,18 @@ def test_every_drainage_basin_is_coded_on_its_own(spark, level):
     want = plain_codes(down, acc, 2, level)
     assert {c: got[c] for c in (80, 81, 82)} == {80: None, 81: None, 82: None}
     assert got == want
+
+
+def test_coding_jumps_between_tiles_only(spark, monkeypatch):
+    """All cells lie in one tile, so no path has to be followed by joins."""
+    jumped = []
+    follow = jump.first_marked
+    monkeypatch.setattr(jump, "first_marked", lambda graph, *args, **kw: jumped.append(graph.count()) or follow(graph, *args, **kw))
+    # A stem of cells 0 to 9 with a tributary of cells 10 to 14 that joins it at cell 4.
+    down = {0: None, **{c: c - 1 for c in range(1, 15)}, 10: 4}
+    above = {c: 15 - c if c < 5 else 10 - c if c < 10 else 15 - c for c in down}
+    graph = spark.createDataFrame([("g", c, d, c, 0) for c, d in down.items()], "grid_id string, cell long, down long, x long, y long")
+    sums = spark.createDataFrame([("g", c, a) for c, a in above.items()], "grid_id string, cell long, acc long")
+    got = {r.cell: r.code for r in pfafstetter.pfafstetter_codes(graph, sums, 2, 1).collect()}
+    assert got == plain_codes(down, above, 2, 1)
+    assert sum(jumped) == 0
