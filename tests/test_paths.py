@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillflow.functions import codes
-from rillflow.operators import flow, paths
+from rillflow.operators import flow, jump, paths
 
 W, H = 13, 11
 
@@ -96,3 +96,17 @@ def test_accumulation_stays_blank_below_the_data_edge(case):
 def test_no_cells(case):
     graph = case[-1].limit(0)
     assert paths.first_marked(graph, "mark").collect() == [] == paths.upstream_totals(graph, {"n": "step"}).collect()
+
+
+def test_rounds_count_open_paths_while_they_write(spark, monkeypatch):
+    """Jobs that only count would read every table of a long calculation again and fill the driver's memory."""
+    def count(_):
+        raise AssertionError("a job of its own")
+
+    chain = spark.range(20).select(F.lit("g").alias("grid_id"), F.col("id").alias("cell"), F.when(F.col("id") < 19, F.col("id") + 1).alias("down"),
+                                   F.lit(1.0).alias("one"), (F.col("id") % 8 == 7).alias("mark"))
+    monkeypatch.setattr(type(chain), "count", count)
+    sums = {r["cell"]: r["n"] for r in jump.upstream_totals(chain, {"n": "one"}).collect()}
+    hits = {r["cell"]: r["hit"] for r in jump.first_marked(chain, "mark").collect()}
+    assert sums == {i: i + 1 for i in range(20)}
+    assert hits == {i: i // 8 * 8 + 7 if i < 16 else None for i in range(20)}
