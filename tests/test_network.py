@@ -159,3 +159,18 @@ def test_stream_links_and_subbasins(spark, grid):
     sub = {(r["x"], r["y"]): None if r["head_x"] is None else (r["head_x"], r["head_y"])
            for r in terrain.subbasins(spark, f, threshold=th).collect()}
     assert sub == labels
+
+
+def test_orders_do_not_rewrite_all_cells(spark):
+    """A tree with 5 orders: the cells above an order are written, not every cell once per order."""
+    from pathlib import Path
+
+    from rillflow.operators.flow import strahler_order
+    from rillflow.session import checkpoint_dir
+
+    tree = spark.createDataFrame([("g", c, c // 2 or None) for c in range(1, 32)], "grid_id string, cell long, down long").localCheckpoint()
+    tables = lambda: set(Path(checkpoint_dir(spark).removeprefix("file:")).glob("rillflow-*"))
+    before = tables()
+    got = {r["cell"]: r["strahler"] for r in strahler_order(tree, tree).collect()}
+    assert got == {c: 6 - c.bit_length() for c in range(1, 32)}
+    assert sum(spark.read.parquet(str(t)).count() == 31 for t in tables() - before) <= 2
