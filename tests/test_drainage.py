@@ -8,6 +8,7 @@ import json
 import pytest
 
 from raw_tables import CELL, LAT0, T0, cell_rows, cell_square, grid_row
+from rillflow.operators import paths
 from rillflow.plans import drainage, flood
 from test_network import H, W, Graph
 from test_surface import random_dirs
@@ -124,3 +125,13 @@ def test_flood_summaries(spark, folder):
         ("g", 0, 0, 2, 1, 0.4, "r2", 3.0), ("g", 1, 0, 2, 1, 0.9, "r1", 5.0)]
     assert sorted(map(tuple, flood.basin_flood_impact(spark, f).collect())) == [
         ("r1", 12, "1", 2, 1, 0.5, 0.9, T0, later, T0), ("r2", 12, "1", 2, 1, 0.5, 0.4, T0, T0, T0)]
+
+
+def test_marks_go_to_the_tiles_without_a_join(spark, monkeypatch):
+    """Looking for the first marked cell must not shuffle the whole flow graph for a join with the marks."""
+    graphs, look = [], paths.first_marked
+    monkeypatch.setattr(paths, "first_marked", lambda graph, *rest: graphs.append(graph) or look(graph, *rest))
+    graph = spark.createDataFrame([("g", x, x, 0, x + 1 if x < 4 else None) for x in range(5)], "grid_id string, cell long, x long, y long, down long")
+    found = drainage._first(graph, graph.where("cell IN (0, 2)"))
+    assert {r["cell"]: r["hit"] for r in found.collect()} == {0: 0, 1: 2, 2: 2, 3: None, 4: None}
+    assert "Join" not in graphs[0]._jdf.queryExecution().optimizedPlan().toString()
